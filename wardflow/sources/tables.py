@@ -64,6 +64,18 @@ class Warehouse:
         if created:
             self._describe(table, comment, properties)
 
+    def register(self, table: str, comment: str | None = None,
+                 properties: dict[str, str] | None = None) -> DataFrame:
+        """Register Parquet data already written at ``path(table)`` as a table."""
+        if not self.exists(table):
+            self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet "
+                           f"LOCATION '{_quote(self.path(table))}'")
+            self._describe(table, comment, properties)
+        columns = self.spark.catalog.listColumns(table, self.database)
+        if any(c.isPartition for c in columns):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+        return self.read(table)
+
     def read(self, table: str) -> DataFrame:
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.spark.table(f"{self.database}.{table}")
