@@ -1,8 +1,9 @@
 """Bronze: landed records conformed to the declared schema, drift rescued.
 
-Bronze rows keep four hidden lineage columns (``_file_path``, ``_position``,
-``_modified_at``, ``_record``): the raw record and where and when it landed.
-History uses them to settle ties between deliveries of one version.
+Bronze rows keep hidden lineage columns (``_file_path``, ``_position``,
+``_modified_at``, ``_record``, ``_is_object``): the raw record, where and when it
+landed, and whether it parsed as a JSON object. History uses them to settle ties
+between deliveries of one version; quality reports use them to explain rejects.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from wardflow.operators.rescue import conform_record_columns, parse_object
 from wardflow.resources import DEFAULT_BASE_URL, ResourceSpec, lineage_url
 from wardflow.sources.records import fetch_date_of, one_row_per_element
 
-HIDDEN_COLUMNS = ("_file_path", "_position", "_modified_at", "_record")
+HIDDEN_COLUMNS = ("_file_path", "_position", "_modified_at", "_record", "_is_object")
 
 
 def load_time(load_ts: _dt.datetime | str | None = None):
@@ -36,7 +37,7 @@ def bronze_rows(records: DataFrame, spec: ResourceSpec, base_url: str = DEFAULT_
     rows = one_row_per_element(records) if dedup else records
     staged = rows.select("file_path", "position", "modified_at", "record",
                          parse_object(F.col("record")).alias("_obj"))
-    columns, rescued = conform_record_columns("_obj", "record", spec.schema)
+    staged, columns, rescued = conform_record_columns(staged, "_obj", "record", spec.schema)
     return staged.select(
         *columns,
         fetch_date_of("file_path").alias("date"),
@@ -47,6 +48,7 @@ def bronze_rows(records: DataFrame, spec: ResourceSpec, base_url: str = DEFAULT_
         F.col("position").alias("_position"),
         F.col("modified_at").alias("_modified_at"),
         F.col("record").alias("_record"),
+        F.col("_obj").isNotNull().alias("_is_object"),
     )
 
 

@@ -19,7 +19,7 @@ decoded in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -32,7 +32,8 @@ from pyspark.sql.types import (
 )
 
 ENTRY_DDL = "struct<k:string,v:variant>"
-_NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+# Kinds schema_of_variant reports for JSON numbers.
+_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def _no_entries() -> Column:
@@ -44,6 +45,16 @@ def _entry(path: Column, value: Column) -> Column:
     return F.struct(path.alias("k"), value.alias("v"))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda over columns).
+
+    Higher-order functions are evaluated without common-subexpression
+    elimination, so binding a value that the body uses several times keeps the
+    cost of conforming a record linear in its size.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _child_path(parent: Column | None, name: str) -> Column:
     if parent is None:
         return F.lit(name)
@@ -58,68 +69,78 @@ def _as_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def conform_value(v: Column, dtype: DataType, path: Column) -> tuple[Column, Column]:
-    """Conform one VARIANT value to ``dtype``.
+def _node(typed: Column, entries: Column) -> Column:
+    return F.struct(typed.alias("t"), entries.alias("r"))
 
-    Returns the typed value and an array of rescued ``(k, v)`` entries, which may
-    hold NULL elements.
-    """
-    if isinstance(dtype, StructType):
-        obj = _as_object(v)
-        return conform_object(obj, dtype, path, misfit=~_is_null(v) & obj.isNull(), original=v)
-    if isinstance(dtype, ArrayType):
-        arr = F.try_variant_get(v, "$", "array<variant>")
-        misfit = ~_is_null(v) & arr.isNull()
-        pairs = F.transform(arr, lambda x, i: F.struct(
-            *[c.alias(n) for c, n in zip(
-                conform_value(x, dtype.elementType,
-                              F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))),
-                ("t", "r"))]))
-        typed = F.transform(pairs, lambda e: e["t"])
-        nested = F.coalesce(F.flatten(F.transform(pairs, lambda e: e["r"])), _no_entries())
-        return typed, F.concat(F.array(F.when(misfit, _entry(path, v))), nested)
-
-    kind = F.schema_of_variant(v)
-    is_number = kind.rlike(_NUMBER_KINDS)
-    if isinstance(dtype, StringType):
-        typed = (F.when(kind == "STRING", F.variant_get(v, "$", "string"))
-                 .when(is_number | (kind == "BOOLEAN"), F.to_json(v)))
-        misfit = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    elif isinstance(dtype, BooleanType):
-        typed = F.when(kind == "BOOLEAN", F.variant_get(v, "$", "boolean"))
-        misfit = (kind != "BOOLEAN") & (kind != "VOID")
-    elif isinstance(dtype, DoubleType):
-        typed = F.when(is_number, F.variant_get(v, "$", "double"))
-        misfit = ~is_number & (kind != "VOID")
-    elif isinstance(dtype, LongType):
-        typed = F.when(kind == "BIGINT", F.variant_get(v, "$", "bigint"))
-        misfit = (kind != "BIGINT") & (kind != "VOID")
-    else:
-        raise TypeError(f"unsupported declared type {dtype}")
-    misfit = v.isNotNull() & misfit
-    return typed, F.array(F.when(misfit, _entry(path, v)))
-
-
-def conform_object(obj: Column, schema: StructType, path: Column | None,
-                   misfit: Column | None = None, original: Column | None = None
-                   ) -> tuple[Column, Column]:
-    """Conform a ``map<string,variant>`` view of an object to a struct schema."""
-    typed_fields, parts = [], []
-    if misfit is not None:
-        parts.append(F.array(F.when(misfit, _entry(path, original))))
+
+def _unknown_entries(obj: Column, schema: StructType, path: Column | None) -> Column:
     known = F.array(*[F.lit(f.name) for f in schema.fields])
     unknown = F.transform(
         F.filter(F.map_entries(obj), lambda e: ~F.array_contains(known, e["key"])),
         lambda e: _entry(F.concat(path, F.lit("."), e["key"]) if path is not None else e["key"],
                          e["value"]))
-    parts.append(F.coalesce(unknown, _no_entries()))
-    for field in schema.fields:
-        typed, rescued = conform_value(obj[field.name], field.dataType,
-                                       _child_path(path, field.name))
-        typed_fields.append(typed.alias(field.name))
-        parts.append(rescued)
-    typed_struct = F.when(obj.isNotNull(), F.struct(*typed_fields))
-    return typed_struct, F.concat(*parts)
+    return F.coalesce(unknown, _no_entries())
+
+
+def conform_node(v: Column, dtype: DataType, path: Column) -> Column:
+    """Conform one VARIANT value to ``dtype``.
+
+    Returns ``struct<t: dtype, r: array<struct<k, v>>>``: the typed value and the
+    rescued entries (which may hold NULL elements).
+    """
+    if isinstance(dtype, StructType):
+        return _let(v, lambda x: _let(_as_object(x), lambda obj: _object_node(
+            obj, dtype, path, misfit=~_is_null(x) & obj.isNull(), original=x)))
+    if isinstance(dtype, ArrayType):
+        def array_node(x: Column) -> Column:
+            arr = F.try_variant_get(x, "$", "array<variant>")
+            children = F.transform(arr, lambda e, i: conform_node(
+                e, dtype.elementType, F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))))
+            misfit = ~_is_null(x) & arr.isNull()
+            return _let(children, lambda res: _node(
+                F.transform(res, lambda c: c["t"]),
+                F.concat(F.array(F.when(misfit, _entry(path, x))),
+                         F.coalesce(F.flatten(F.transform(res, lambda c: c["r"])), _no_entries()))))
+        return _let(v, array_node)
+
+    def scalar_node(pair: Column) -> Column:
+        x, kind = pair["x"], pair["kind"]
+        is_number = kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
+        if isinstance(dtype, StringType):
+            typed = (F.when(kind == "STRING", F.variant_get(x, "$", "string"))
+                     .when(is_number | (kind == "BOOLEAN"), F.to_json(x)))
+            misfit = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+        elif isinstance(dtype, BooleanType):
+            typed = F.when(kind == "BOOLEAN", F.variant_get(x, "$", "boolean"))
+            misfit = (kind != "BOOLEAN") & (kind != "VOID")
+        elif isinstance(dtype, DoubleType):
+            typed = F.when(is_number, F.variant_get(x, "$", "double"))
+            misfit = ~is_number & (kind != "VOID")
+        elif isinstance(dtype, LongType):
+            typed = F.when(kind == "BIGINT", F.variant_get(x, "$", "bigint"))
+            misfit = (kind != "BIGINT") & (kind != "VOID")
+        else:
+            raise TypeError(f"unsupported declared type {dtype}")
+        misfit = x.isNotNull() & misfit
+        return _node(typed, F.array(F.when(misfit, _entry(path, x))))
+
+    return _let(v, lambda x: _let(F.struct(x.alias("x"), F.schema_of_variant(x).alias("kind")),
+                                  scalar_node))
+
+
+def _object_node(obj: Column, schema: StructType, path: Column | None,
+                 misfit: Column, original: Column) -> Column:
+    children = F.struct(*[conform_node(obj[f.name], f.dataType, _child_path(path, f.name)).alias(f.name)
+                          for f in schema.fields])
+
+    def combine(c: Column) -> Column:
+        typed = F.when(obj.isNotNull(), F.struct(*[c[f.name]["t"].alias(f.name) for f in schema.fields]))
+        entries = F.concat(F.array(F.when(misfit, _entry(path, original))),
+                           _unknown_entries(obj, schema, path),
+                           *[c[f.name]["r"] for f in schema.fields])
+        return _node(typed, entries)
+
+    return _let(children, combine)
 
 
 def rescued_json(entries: Column) -> Column:
@@ -130,28 +151,27 @@ def rescued_json(entries: Column) -> Column:
     return F.when(F.size(kept) > 0, F.to_json(F.map_from_entries(ordered)))
 
 
-def conform_record_columns(obj_col: str, record_col: str, schema: StructType
-                           ) -> tuple[list[Column], Column]:
+def conform_record_columns(df: DataFrame, obj_col: str, record_col: str, schema: StructType
+                           ) -> tuple[DataFrame, list[Column], Column]:
     """Typed top-level columns and ``_rescued_data`` for a parsed record.
 
     ``obj_col`` names a ``map<string,variant>`` column (NULL when the record is not
-    a JSON object); ``record_col`` names the original text.
+    a JSON object); ``record_col`` names the original text. Each top-level field
+    is conformed in its own column of an intermediate projection, and the
+    returned expressions only split those columns, so nothing runs twice.
     """
     obj = F.col(obj_col)
-    columns, parts = [], []
-    known = F.array(*[F.lit(f.name) for f in schema.fields])
-    unknown = F.transform(
-        F.filter(F.map_entries(obj), lambda e: ~F.array_contains(known, e["key"])),
-        lambda e: _entry(e["key"], e["value"]))
-    parts.append(F.coalesce(unknown, _no_entries()))
-    for field in schema.fields:
-        typed, rescued = conform_value(obj[field.name], field.dataType, F.lit(field.name))
-        columns.append(typed.cast(field.dataType).alias(field.name))
-        parts.append(rescued)
+    staged = df.select("*", *[
+        conform_node(obj[f.name], f.dataType, F.lit(f.name)).alias(f"_n_{i}")
+        for i, f in enumerate(schema.fields)])
+    columns = [F.col(f"_n_{i}")["t"].cast(f.dataType).alias(f.name)
+               for i, f in enumerate(schema.fields)]
+    parts = [_unknown_entries(obj, schema, None)] + [F.col(f"_n_{i}")["r"]
+                                                      for i in range(len(schema.fields))]
     rescued = F.when(obj.isNull(),
                      F.to_json(F.create_map(F.lit("$"), F.col(record_col)))) \
         .otherwise(rescued_json(F.concat(*parts)))
-    return columns, rescued
+    return staged, columns, rescued
 
 
 def parse_object(record: Column) -> Column:
