@@ -132,10 +132,10 @@ def build_silver(spark: SparkSession, data_dir: str, resource: ResourceSpec | st
                                 comment=f"Type-2 history of {spec.name} resources.",
                                 properties={"layer": "silver"})
     rejected = int(metrics.get.get("rejected", 0) or 0)
-    warehouse.append(
-        spark.createDataFrame([(spec.name, rejected)], "resource_type string, rejected bigint")
-        .withColumn("recorded_at", F.current_timestamp()),
-        "silver_rejects", properties={"layer": "silver"})
+    warehouse.replace_partitions(
+        spark.createDataFrame([(rejected, spec.name)], "rejected bigint, resource_type string"),
+        "silver_rejects", ["resource_type"], comment="Rows rejected for a NULL updated_at.",
+        properties={"layer": "silver"})
     return table
 
 

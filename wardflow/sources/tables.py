@@ -55,6 +55,17 @@ class Warehouse:
         self._describe(table, comment, properties)
         return self.read(table)
 
+    def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str],
+                           comment: str | None = None,
+                           properties: dict[str, str] | None = None) -> None:
+        """Replace only the partitions present in ``df``, creating the table on first use."""
+        if not self.exists(table):
+            self.overwrite(df, table, comment, properties, partition_by)
+            return
+        columns = self.spark.table(f"{self.database}.{table}").columns
+        (df.select(*columns).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").insertInto(f"{self.database}.{table}"))
+
     def append(self, df: DataFrame, table: str, comment: str | None = None,
                properties: dict[str, str] | None = None) -> None:
         """Append rows, creating the table on first use."""
@@ -71,7 +82,7 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet "
                            f"LOCATION '{_quote(self.path(table))}'")
             self._describe(table, comment, properties)
-        columns = self.spark.catalog.listColumns(table, self.database)
+        columns = self.spark.catalog.listColumns(f"{self.database}.{table}")
         if any(c.isPartition for c in columns):
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         return self.read(table)
