@@ -78,8 +78,10 @@ def encounter_daily_census(spark: SparkSession, data_dir: str,
     first, last = F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date")
     admit_day = F.to_date("admission_time")
     leave_day = F.to_date("discharge_time")
-    starts = encounters.select("encounter_class", admit_day.alias("day"), F.lit(1).alias("delta"))
-    ends = (encounters.where(F.col("discharge_time").isNotNull() & (leave_day > admit_day))
+    # Stays that end on their admission day (or before it) are never in at midnight.
+    counted = encounters.where(F.col("discharge_time").isNull() | (leave_day > admit_day))
+    starts = counted.select("encounter_class", admit_day.alias("day"), F.lit(1).alias("delta"))
+    ends = (counted.where(F.col("discharge_time").isNotNull())
             .select("encounter_class", leave_day.alias("day"), F.lit(-1).alias("delta")))
     deltas = (starts.unionByName(ends).where(F.col("day") <= last)
               .withColumn("day", F.greatest("day", first))
