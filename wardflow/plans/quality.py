@@ -18,6 +18,25 @@ from wardflow.sources.tables import Warehouse
 REPORT_TYPES = ("Patient", "Encounter", "Condition", "Observation")
 
 
+# Reference SQL (DuckDB dialect) for the file-version report, used to test it.
+FILE_VERSIONS_REPORT_SQL = """
+WITH recs AS (
+  SELECT 'Patient' AS resource_type, * FROM patient_records
+  UNION ALL SELECT 'Encounter', * FROM encounter_records
+  UNION ALL SELECT 'Condition', * FROM condition_records
+  UNION ALL SELECT 'Observation', * FROM observation_records),
+versions AS (
+  SELECT resource_type, file_path, modified_at, count(DISTINCT position) AS records,
+         CAST(regexp_extract(file_path, 'date=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS fetch_date
+  FROM recs GROUP BY resource_type, file_path, modified_at)
+SELECT resource_type, file_path, modified_at, fetch_date, CAST(records AS INTEGER) AS records,
+       CAST(row_number() OVER (PARTITION BY file_path ORDER BY modified_at) AS INTEGER) AS version_no,
+       lead(modified_at) OVER (PARTITION BY file_path ORDER BY modified_at) IS NULL AS is_latest,
+       CAST(CAST(timezone('UTC', modified_at) AS DATE) - fetch_date AS INTEGER) AS days_after_fetch
+FROM versions
+"""
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
