@@ -51,6 +51,12 @@ def ordered_positions(df: DataFrame, column: str, partitions: int | None = None)
             .drop("_mid", "_part", "_local", "_offset"))
 
 
+def _saved(predictions: DataFrame, path: str) -> DataFrame:
+    """Store a model's predictions next to the model and return them as stored."""
+    predictions.write.mode("overwrite").parquet(path)
+    return predictions.sparkSession.read.parquet(path)
+
+
 def inpatient_features(layers: Layers) -> DataFrame:
     """One row per current inpatient encounter with admission-time features and label."""
     encounters = (current_versions(layers.history(ENCOUNTER))
@@ -118,7 +124,8 @@ def length_of_stay_model(spark: SparkSession, data_dir: str,
     wh = warehouse or Warehouse(spark, f"{run_dir}/warehouse", database="wardflow_" + run_dir[-12:])
     wh.overwrite(metrics.withColumn("model_path", F.lit(f"{run_dir}/model")), "length_of_stay_metrics",
                  comment="Hold-out error of the length-of-stay model next to the median baseline.")
-    return predicted.select("encounter_id", "predicted_los_days", "in_holdout")
+    return _saved(predicted.select("encounter_id", "predicted_los_days", "in_holdout"),
+                  f"{run_dir}/predictions")
 
 
 def readmission_risk_model(spark: SparkSession, data_dir: str,
@@ -158,6 +165,6 @@ def readmission_risk_model(spark: SparkSession, data_dir: str,
                  .withColumn("holdout_auc", F.lit(auc).cast("double"))
                  .withColumn("model_path", F.lit(f"{run_dir}/model")),
                  "readmission_risk_metrics", comment="Hold-out quality of the readmission model.")
-    return predicted.select("encounter_id", "patient_id", "discharge_time",
-                            F.col("readmitted").cast("boolean").alias("readmitted_30d"),
-                            "risk", "in_holdout")
+    return _saved(predicted.select("encounter_id", "patient_id", "discharge_time",
+                                   F.col("readmitted").cast("boolean").alias("readmitted_30d"),
+                                   "risk", "in_holdout"), f"{run_dir}/predictions")
