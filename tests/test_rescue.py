@@ -75,3 +75,26 @@ def test_date_and_lineage_columns(spark):
     assert str(row.date) == "2024-03-01"
     assert row.api_url_or_params.endswith("/Patient/_history")
     assert str(row.extraction_timestamp) == "2024-03-10 00:00:00"
+
+
+def test_conflicting_versions_and_delivery_counts(spark):
+    from wardflow.operators.quality import conflicting, delivery_counts
+
+    # Invented deliveries: version a arrives with two contents; version b twice with the
+    # same content spelled differently, which counts as a text conflict in delivery counts
+    # but not as a content conflict.
+    first = record_rows("Patient", [{"id": "a", "meta": {"lastUpdated": "2024-03-01T00:00:00Z"},
+                                     "gender": "male"},
+                                    {"id": "b", "meta": {"lastUpdated": "2024-03-01T00:00:00Z"}}])
+    later = record_rows("Patient", [{"meta": {"lastUpdated": "2024-03-01T00:00:00+00:00"}, "id": "a",
+                                     "gender": "female"},
+                                    '{"id":"b","meta":{"lastUpdated":"2024-03-01T00:00:00Z"}}'],
+                        modified_at=first[0][2].replace(day=3), page=2)
+    df = records_frame(spark, first + later + first[:1])
+    raw = bronze_rows(df, PATIENT, dedup=False)
+    [row] = conflicting(raw, "Patient").collect()
+    assert (row.id, row.variants, row.rows) == ("a", 2, 3)
+    assert json.loads(row.kept_record)["gender"] == "female"
+    [counts] = delivery_counts(raw, "Patient").collect()
+    assert (counts.landed_rows, counts.exact_repeats, counts.versions,
+            counts.repeated_deliveries, counts.conflicting_versions) == (5, 1, 2, 2, 2)
