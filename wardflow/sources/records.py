@@ -25,8 +25,16 @@ def read_records(spark: SparkSession, data_dir: str, spec: ResourceSpec) -> Data
 
 
 def one_row_per_element(records: DataFrame) -> DataFrame:
-    """Collapse copies: each file version's element is read once."""
-    return records.dropDuplicates(list(ELEMENT_KEY))
+    """Collapse copies: each file version's element is read once.
+
+    The shuffle is requested with the session's shuffle partition count, which the
+    de-duplication reuses; an explicit count keeps adaptive execution from
+    coalescing it into a few partitions, because the records that follow are
+    parsed and conformed, which costs far more CPU than their shuffle size says.
+    """
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (records.repartition(partitions, *ELEMENT_KEY)
+            .dropDuplicates(list(ELEMENT_KEY)))
 
 
 def fetch_date_of(path: Column | str) -> Column:
