@@ -15,18 +15,20 @@ from wardflow.functions.scalars import parse_instant
 from wardflow.sources.records import ELEMENT_KEY, fetch_date_of
 
 
-def identities(bronze: DataFrame) -> DataFrame:
+def identities(bronze: DataFrame, with_rescued: bool = False) -> DataFrame:
     """Bronze rows reduced to what identifies a version.
 
-    ``id`` and ``updated_at`` are read as the clean view and history read them;
-    only the needed bronze expressions survive column pruning.
+    ``id`` and ``updated_at`` are read as the clean view and history read them.
+    Only the bronze expressions a report selects survive column pruning, so
+    leaving out ``_rescued_data`` skips the rescue walk over the whole record.
     """
-    return bronze.select(
-        F.col("_file_path").alias("file_path"), F.col("_position").alias("position"),
-        F.col("_modified_at").alias("modified_at"), F.col("_record").alias("record"),
-        F.col("_is_object").alias("is_object"), "id",
-        parse_instant(F.col("meta.lastUpdated")).alias("updated_at"),
-        "date", "_rescued_data")
+    columns = [F.col("_file_path").alias("file_path"), F.col("_position").alias("position"),
+               F.col("_modified_at").alias("modified_at"), F.col("_record").alias("record"),
+               F.col("_is_object").alias("is_object"), "id",
+               parse_instant(F.col("meta.lastUpdated")).alias("updated_at"), "date"]
+    if with_rescued:
+        columns.append("_rescued_data")
+    return bronze.select(*columns)
 
 
 def rejected_records(bronze: DataFrame, resource_type: str) -> DataFrame:
@@ -138,7 +140,7 @@ def stage_counts(records: DataFrame, bronze: DataFrame, resource_type: str) -> D
     bronze_rows = clean_rows + not_json + missing_id and
     history_rows = clean_rows - missing_updated_at - duplicates_removed.
     """
-    ids = identities(bronze)
+    ids = identities(bronze, with_rescued=True)
     per_row = ids.select(
         (~F.col("is_object")).alias("_not_json"),
         (F.col("is_object") & F.col("id").isNull()).alias("_missing_id"),
