@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.bronze import public_columns
@@ -119,19 +119,18 @@ def build_silver(spark: SparkSession, data_dir: str, resource: ResourceSpec | st
                  warehouse: Warehouse, layers: Layers | None = None) -> DataFrame:
     """Write a type's full history to ``silver_<type>`` and count the rejects.
 
-    Rejected rows (NULL ``updated_at``) are counted while the history is
-    written, through an observation, so counting costs no extra pass; the count
-    is appended to ``silver_rejects``.
+    Rejected rows (NULL ``updated_at``) are counted by a separate aggregate that
+    selects only the id and the update time, so column pruning leaves the rest of
+    the record unconformed; the count replaces the type's row in
+    ``silver_rejects``.
     """
     spec = _spec(resource)
     layers = layers or Layers(spark, data_dir)
-    metrics = Observation(f"silver_{spec.lower}")
-    clean = layers.clean(spec).observe(
-        metrics, F.count_if(F.col("updated_at").isNull()).alias("rejected"))
+    clean = layers.clean(spec)
     table = warehouse.overwrite(silver_history(clean, spec), spec.silver_table,
                                 comment=f"Type-2 history of {spec.name} resources.",
                                 properties={"layer": "silver"})
-    rejected = int(metrics.get.get("rejected", 0) or 0)
+    rejected = clean.select("updated_at").where(F.col("updated_at").isNull()).count()
     warehouse.replace_partitions(
         spark.createDataFrame([(rejected, spec.name)], "rejected bigint, resource_type string"),
         "silver_rejects", ["resource_type"], comment="Rows rejected for a NULL updated_at.",
