@@ -134,7 +134,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         keys = keys << np.uint64(8) | padded[i:i + len(text)]
     width = 8
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         if width >= LENGTH:
             return order
         ranks = np.empty(len(text), np.uint64)
@@ -144,28 +144,32 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         width *= 2
 
 
-def equal_prefixes(text: np.ndarray, order: np.ndarray, length: int = LENGTH) -> np.ndarray:
+def equal_prefixes(text: np.ndarray, order: np.ndarray, left: np.ndarray,
+                   length: int = LENGTH) -> np.ndarray:
     """Interval number of each place in ``order``: equal for equal prefixes of ``length`` bytes.
 
     Starts with the intervals of the first byte. The string one byte longer in front of a
     suffix is a place of the transform too; two neighbours are parted by the next length
     exactly when the suffixes behind their first bytes lie in different intervals of the
-    last one. Only neighbours that are still together are looked at again.
+    last one. Only neighbours that are still together are looked at again, and only up to
+    the separator, which is ``left`` bytes behind each start.
     """
-    place = np.empty(len(text) + 1, np.int64)
+    place = np.empty(len(text) + 1, np.int32)
     place[order] = np.arange(len(order))
     place[len(text)] = len(text)
     behind = place[order + 1]
     first = text[order]
     parted = np.concatenate([[True], first[1:] != first[:-1]])
     together = np.flatnonzero(~parted)
-    interval = np.append(np.cumsum(parted), -1)
-    for _ in range(length - 1):
-        new = interval[behind[together]] != interval[behind[together - 1]]
-        if new.any():
-            parted[together[new]] = True
-            together = together[~new]
-            interval = np.append(np.cumsum(parted), -1)
+    before, after, last = behind[together - 1], behind[together], left[order[together]]
+    interval = np.full(len(text) + 1, -1, np.int32)
+    np.cumsum(parted, out=interval[:-1])
+    for level in range(2, length + 1):
+        new = interval[before] != interval[after]
+        parted[together[new]] = True
+        still = ~new & (last >= level)
+        together, before, after, last = (x[still] for x in (together, before, after, last))
+        np.cumsum(parted, out=interval[:-1])
     return interval[:-1]
 
 
@@ -179,7 +183,7 @@ def earliest_owners(fragments: list[bytes], owners: np.ndarray) -> tuple[np.ndar
     fragment = np.repeat(np.arange(len(fragments)), sizes + 1)
     offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
     order = suffix_order(text)
-    interval = equal_prefixes(text, order)
+    interval = equal_prefixes(text, order, np.repeat(sizes, sizes + 1) - offset)
     whole = offset[order] + LENGTH <= sizes[fragment[order]]
     order, interval = order[whole], interval[whole]
     starts = np.flatnonzero(np.concatenate([[True], interval[1:] != interval[:-1]]))
