@@ -2,9 +2,11 @@
 
 Records and keys form a bipartite graph (a record links to each of its keys),
 so a key shared by many records adds one edge per record instead of one per
-pair. Labels (the least record id of a component) propagate record -> key ->
-record until nothing changes; each round is two grouped minimums, and every
-round's labels are written out to cut the lineage.
+pair. In each round every record takes the least label among its keys' records
+(two grouped minimums) and then the label of the record its own label names. The
+second step doubles the distance a label has come, so the rounds grow with the
+logarithm of the longest chain. Every round's labels are written out to cut the
+lineage, and rounds go on until nothing changes.
 """
 
 from __future__ import annotations
@@ -15,33 +17,36 @@ from pyspark.sql import functions as F
 from wardflow.session import new_run_dir
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the least node id of its component.
 
     ``nodes`` has ``id``; ``links`` has ``id`` and ``key`` (records sharing a key
     are linked). Returns ``id, component``.
     """
     scratch = new_run_dir(spark, "components")
-    links = links.select("id", "key").distinct()
-    links_path = f"{scratch}/links"
-    links.write.mode("overwrite").parquet(links_path)
-    links = spark.read.parquet(links_path)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    links = stored(links.select("id", "key").distinct(), "links")
     labels = nodes.select("id").distinct().withColumn("component", F.col("id"))
-    for round_no in range(max_rounds):
+    changed, round_no = True, 0
+    while changed:
         key_labels = (links.join(labels, "id").groupBy("key")
                       .agg(F.min("component").alias("key_component")))
         offered = (links.join(key_labels, "key").groupBy("id")
                    .agg(F.min("key_component").alias("offered")))
-        updated = (labels.join(offered, "id", "left")
-                   .select("id", F.least("component", F.coalesce("offered", "component"))
-                           .alias("component"),
-                           (F.col("offered") < F.col("component")).alias("_changed")))
-        path = f"{scratch}/labels_{round_no}"
-        updated.write.mode("overwrite").parquet(path)
-        updated = spark.read.parquet(path)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        hooked = stored(labels.join(offered, "id", "left").select(
+            "id", F.col("component").alias("_was"),
+            F.least("component", F.coalesce("offered", "component")).alias("component")),
+            f"hooked_{round_no}")
+        named = hooked.select(F.col("id").alias("component"), F.col("component").alias("_next"))
+        labels = stored(hooked.join(named, "component", "left").select(
+            "id", F.coalesce("_next", "component").alias("component"),
+            (F.coalesce("_next", "component") < F.col("_was")).alias("_changed")),
+            f"labels_{round_no}")
+        changed = bool(labels.where("_changed").limit(1).count())
+        labels = labels.drop("_changed")
+        round_no += 1
+    return labels
