@@ -32,11 +32,12 @@ from wardflow.session import read_table
 
 LENGTH = 50
 GRAM = 16
+HEAD = 8
 PLACE_BITS = 30
 ANCHORS_PER_GROUP = 1_000_000
 BYTES_PER_ANCHOR = 17
 PIECE_BYTES = 400_000
-BROADCAST_BYTES = 100_000_000
+BROADCAST_BYTES = 64_000_000
 SEPARATOR = b"\xff"  # occurs in no UTF-8 text
 
 
@@ -94,7 +95,11 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each text the anchors that other texts have too."""
+    """For each text the anchors that other texts have too, by their lower halves.
+
+    Half a hash tells the anchors of one text apart well enough: a mistake only adds a
+    fragment to look at.
+    """
     anchors = np.frombuffer(b"".join(rows["anchors"]), np.uint64)
     keys = np.repeat(np.frombuffer(b"".join(rows["keys"]), np.int64),
                      np.frombuffer(b"".join(rows["counts"]), np.uint32))
@@ -107,7 +112,7 @@ def _shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(keys, kind="stable")
     owners, counts = _runs(keys[order]) if len(keys) else (keys, np.zeros(0, np.uint32))
     own = np.split(anchors[order], np.cumsum(counts)[:-1]) if len(owners) else []
-    return pd.DataFrame({"key": owners, "shared": [np.unique(a).tobytes() for a in own]})
+    return pd.DataFrame({"key": owners, "shared": [a.astype(np.uint32).tobytes() for a in own]})
 
 
 def _cut_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,7 +122,7 @@ def _cut_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["shared"]):
             data = text.encode()
             anchors, starts, ends = text_fragments(data)
-            own = np.isin(anchors, np.frombuffer(b"".join(shared), np.uint64))
+            own = np.isin(anchors.astype(np.uint32), np.frombuffer(shared, np.uint32))
             rows += [(a, data[s:e], doc_id, s) for a, s, e in
                      zip(anchors[own].astype(np.int64).tolist(), starts[own].tolist(), ends[own].tolist())]
             if len(rows) > 50_000:
@@ -126,17 +131,20 @@ def _cut_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["anchor", "fragment", "doc_id", "start"])
 
 
-def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes, in the order of at least their first ``LENGTH`` bytes."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    keys = np.zeros(len(text), np.uint64)
-    for i in range(8):
-        keys = keys << np.uint64(8) | padded[i:i + len(text)]
-    width = 8
+def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all suffixes, in the order of at least their first ``LENGTH`` bytes.
+
+    Also returns the first ``HEAD`` bytes of each suffix in that order, as one number.
+    """
+    padded = np.concatenate([text, np.zeros(HEAD, np.uint8)])
+    heads = np.zeros(len(text), np.uint64)
+    for i in range(HEAD):
+        heads = heads << np.uint64(8) | padded[i:i + len(text)]
+    keys, width = heads, HEAD
     while True:
         order = np.argsort(keys)
         if width >= LENGTH:
-            return order
+            return order, heads[order]
         ranks = np.empty(len(text), np.uint64)
         ranks[order] = np.cumsum(np.concatenate([[1], np.diff(keys[order]) != 0]))
         keys = ranks << np.uint64(32)
@@ -144,27 +152,26 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         width *= 2
 
 
-def equal_prefixes(text: np.ndarray, order: np.ndarray, left: np.ndarray,
+def equal_prefixes(order: np.ndarray, heads: np.ndarray, left: np.ndarray,
                    length: int = LENGTH) -> np.ndarray:
     """Interval number of each place in ``order``: equal for equal prefixes of ``length`` bytes.
 
-    Starts with the intervals of the first byte. The string one byte longer in front of a
+    Starts with the intervals of the first ``HEAD`` bytes. The string one byte longer in front of a
     suffix is a place of the transform too; two neighbours are parted by the next length
     exactly when the suffixes behind their first bytes lie in different intervals of the
     last one. Only neighbours that are still together are looked at again, and only up to
     the separator, which is ``left`` bytes behind each start.
     """
-    place = np.empty(len(text) + 1, np.int32)
+    place = np.empty(len(order) + 1, np.int32)
     place[order] = np.arange(len(order))
-    place[len(text)] = len(text)
+    place[-1] = len(order)
     behind = place[order + 1]
-    first = text[order]
-    parted = np.concatenate([[True], first[1:] != first[:-1]])
+    parted = np.concatenate([[True], heads[1:] != heads[:-1]])
     together = np.flatnonzero(~parted)
     before, after, last = behind[together - 1], behind[together], left[order[together]]
-    interval = np.full(len(text) + 1, -1, np.int32)
+    interval = np.full(len(order) + 1, -1, np.int32)
     np.cumsum(parted, out=interval[:-1])
-    for level in range(2, length + 1):
+    for level in range(HEAD + 1, length + 1):
         new = interval[before] != interval[after]
         parted[together[new]] = True
         still = ~new & (last >= level)
@@ -182,8 +189,8 @@ def earliest_owners(fragments: list[bytes], owners: np.ndarray) -> tuple[np.ndar
     sizes = np.array([len(f) for f in fragments])
     fragment = np.repeat(np.arange(len(fragments)), sizes + 1)
     offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
-    order = suffix_order(text)
-    interval = equal_prefixes(text, order, np.repeat(sizes, sizes + 1) - offset)
+    order, heads = suffix_order(text)
+    interval = equal_prefixes(order, heads, np.repeat(sizes, sizes + 1) - offset)
     whole = offset[order] + LENGTH <= sizes[fragment[order]]
     order, interval = order[whole], interval[whole]
     starts = np.flatnonzero(np.concatenate([[True], interval[1:] != interval[:-1]]))
@@ -273,9 +280,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     groups = total // (ANCHORS_PER_GROUP * BYTES_PER_ANCHOR) + 1
     packed = anchor_groups(keyed, groups).repartition("group").sortWithinPartitions("group")
     shared = packed.mapInPandas(in_groups(_shared_anchors, ["group"]), "key long, shared binary")
-    shared = saved(shared.groupBy("key").agg(F.collect_list("shared").alias("shared"))
-                   .join(firsts, "key").select(F.col("first").alias("doc_id"), "shared"), "shared_anchors")
-    size = shared.agg(F.sum(F.aggregate("shared", F.lit(0), lambda n, b: n + F.octet_length(b)))).first()[0]
+    together = F.aggregate(F.collect_list("shared"), F.lit(b""), lambda a, b: F.concat(a, b))
+    shared = saved(shared.groupBy("key").agg(together.alias("shared")).join(firsts, "key")
+                   .select(F.col("first").alias("doc_id"), "shared"), "shared_anchors")
+    size = shared.agg(F.sum(F.octet_length("shared"))).first()[0]
     fragments = saved(_beside(documents.select("doc_id", "text"), shared, size, "inner").mapInPandas(
         _cut_fragments, "anchor long, fragment binary, doc_id long, start int")
         .withColumn("digest", F.xxhash64("fragment")), "fragments")
