@@ -18,7 +18,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     the step that was running, and nothing is computed twice.
     """
     path = f"{new_run_dir(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -37,6 +37,7 @@ PLACE_BITS = 30
 ANCHORS_PER_GROUP = 1_000_000
 BYTES_PER_ANCHOR = 17
 PIECE_BYTES = 400_000
+MERGED_ROWS = 200_000
 BROADCAST_BYTES = 64_000_000
 SEPARATOR = b"\xff"  # occurs in no UTF-8 text
 
@@ -205,9 +206,29 @@ def earliest_owners(fragments: list[bytes], owners: np.ndarray) -> tuple[np.ndar
     return fragment[starts], offset[starts], offset[ends] + LENGTH, owner[starts]
 
 
+def _merged(fragments: pd.DataFrame) -> pd.DataFrame:
+    """One row for equal fragments, with the first and the last document that has them."""
+    return fragments.groupby(["anchor", "digest"], sort=False, as_index=False).agg(
+        {"fragment": "first", "first": "min", "last": "max"})
+
+
+def _merge_before_shuffle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Merge equal fragments within a task, so that common passages move once for each task."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch.assign(first=batch["doc_id"], last=batch["doc_id"]))
+        rows += len(batch)
+        if rows >= MERGED_ROWS:
+            yield _merged(pd.concat(waiting))
+            waiting, rows = [], 0
+    if waiting:
+        yield _merged(pd.concat(waiting))
+
+
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Transform pieces of whole anchors from rows sorted by anchor."""
     def settled(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = _merged(rows)
         at, start, end, owner = earliest_owners(rows["fragment"].tolist(), rows["first"].to_numpy())
         found = pd.DataFrame({"anchor": rows["anchor"].to_numpy()[at], "digest": rows["digest"].to_numpy()[at],
                               "from": start, "to": end, "owner": owner})
@@ -288,8 +309,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         _cut_fragments, "anchor long, fragment binary, doc_id long, start int")
         .withColumn("digest", F.xxhash64("fragment")), "fragments")
 
-    distinct = (fragments.groupBy("anchor", "digest", "fragment")
-                .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    distinct = (fragments.select("anchor", "digest", "fragment", "doc_id").mapInPandas(
+        _merge_before_shuffle, "anchor long, digest long, fragment binary, first long, last long")
                 .repartition("anchor").sortWithinPartitions("anchor"))
     owners = distinct.mapInPandas(_settle, "anchor long, digest long, from int, to int, owner long")
     spans = (fragments.select("anchor", "digest", "doc_id", "start").join(owners, ["anchor", "digest"])
