@@ -258,7 +258,7 @@ def _cut_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if copy and len(data) >= LENGTH:
                 merged = [(0, len(data))]
             else:
-                merged = merge_spans([] if spans is None else [(s["from"], s["to"]) for s in spans])
+                merged = [] if spans is None else np.frombuffer(spans, np.int32).reshape(-1, 2).tolist()
             kept, at = sha256(), 0
             for start, end in merged:
                 kept.update(data[at:start])
@@ -279,6 +279,13 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
+def _merge_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        batch["spans"] = [np.array(merge_spans(list(zip(starts, ends))), np.int32).tobytes()
+                          for starts, ends in zip(batch["starts"], batch["ends"])]
+        yield batch[["doc_id", "spans"]]
+
+
 def _beside(texts: DataFrame, table: DataFrame, bytes_: int | None, how: str) -> DataFrame:
     """Join texts with a table by ``doc_id``, without moving the texts if the table is small."""
     small = (bytes_ or 0) + 32 * table.count() <= BROADCAST_BYTES
@@ -288,8 +295,8 @@ def _beside(texts: DataFrame, table: DataFrame, bytes_: int | None, how: str) ->
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc_id, copy, spans``: what earlier documents hold already, for those concerned.
 
-    ``copy`` tells that the whole text is that of an earlier document. ``spans`` are byte
-    ranges ``from, to``, which may overlap.
+    ``copy`` tells that the whole text is that of an earlier document. Otherwise ``spans``
+    holds the byte ranges, in order and apart, as pairs of 32-bit numbers.
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("key"))
     texts = saved(keyed.select("doc_id", "key", F.md5("text").alias("digest"),
@@ -315,11 +322,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     owners = distinct.mapInPandas(_settle, "anchor long, digest long, from int, to int, owner long")
     spans = (fragments.select("anchor", "digest", "doc_id", "start").join(owners, ["anchor", "digest"])
              .where(F.col("owner") < F.col("doc_id"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct(
-                 (F.col("start") + F.col("from")).alias("from"),
-                 (F.col("start") + F.col("to")).alias("to"))).alias("spans")))
+             .groupBy("doc_id").agg(F.collect_list(F.col("start") + F.col("from")).alias("starts"),
+                                    F.collect_list(F.col("start") + F.col("to")).alias("ends"))
+             .mapInPandas(_merge_lists, "doc_id long, spans binary"))
     return saved(spans.withColumn("copy", F.lit(False)).unionByName(
-        copies.withColumn("spans", F.lit(None).cast("array<struct<from: int, to: int>>"))),
+        copies.withColumn("spans", F.lit(None).cast("binary"))),
         "repeated_spans")
 
 
@@ -330,7 +337,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     50 bytes keep everything. Ids have to be unique.
     """
     spans = repeated_spans(documents)
-    size = spans.agg(F.sum(8 * F.size("spans"))).first()[0]
+    size = spans.agg(F.sum(F.octet_length("spans"))).first()[0]
     return _beside(documents.select("doc_id", "text"), spans, size, "left").mapInPandas(
         _cut_texts, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 

@@ -43,6 +43,7 @@ STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_]{8,}(?![A-Za-z0-9+/_=-])"
 SPANS = "array<struct<start: int, rank: int, end: int, score: double>>"
 TRAINING_DOCUMENTS = 20_000
+LEANING = 10.0  # pairs from the whole model that each character's own are mixed with
 LEAST_SCORE = 12.0  # natural log of how much better the model of random strings explains it
 
 
@@ -78,7 +79,8 @@ def train_models(documents: DataFrame, training_documents: int = TRAINING_DOCUME
 
     The samples come from about ``training_documents`` texts, drawn by a hash of their
     ids: what the known forms find is random, longer words outside them are ordinary.
-    Half a count is added to every pair, so a model without samples is uniform.
+    A character with few samples leans on how common each next character is overall, and half
+    a count is added to these, so a model without samples is uniform.
     """
     share = min(1.0, training_documents / max(1, documents.count()))
     text = F.col("text")
@@ -98,11 +100,15 @@ def train_models(documents: DataFrame, training_documents: int = TRAINING_DOCUME
     counts = {(row["random"], row["pair"]): row["count"]
               for row in pairs.groupBy("random", "pair").count().collect()}
 
-    def chance(random: bool, first: str) -> list[float]:
-        row = [counts.get((random, first + second), 0) + 0.5 for second in ALPHABET]
-        return [log(n / sum(row)) for n in row]
+    def chances(random: bool) -> dict[str, list[float]]:
+        common = [sum(counts.get((random, first + second), 0) for first in ALPHABET) + 0.5
+                  for second in ALPHABET]
+        rows = {first: [counts.get((random, first + second), 0) + LEANING * n / sum(common)
+                        for second, n in zip(ALPHABET, common)] for first in ALPHABET}
+        return {first: [log(n / sum(row)) for n in row] for first, row in rows.items()}
 
-    return [a - b for first in ALPHABET for a, b in zip(chance(True, first), chance(False, first))]
+    secret, ordinary = chances(True), chances(False)
+    return [a - b for first in ALPHABET for a, b in zip(secret[first], ordinary[first])]
 
 
 def _numbers(values: list) -> Column:
