@@ -12,7 +12,7 @@ from wardflow.operators.analytics import exact_median, sessionize
 from wardflow.operators.graph import connected_components
 from wardflow.operators.sketches import merge_summaries, misra_gries_summary
 from wardflow.plans.clinical import next_admissions
-from wardflow.plans.models import ordered_positions
+from wardflow.operators.ordering import with_positions
 
 
 def test_exact_median_matches_sorting(spark):
@@ -89,7 +89,7 @@ def test_ordered_positions_are_global(spark):
     ids = [f"x{i:04d}" for i in range(500)]
     random.Random(2).shuffle(ids)
     df = spark.createDataFrame([(x,) for x in ids], "id string")
-    got = {r.id: r._position for r in ordered_positions(df, "id", partitions=7).collect()}
+    got = {r.id: r.position + 1 for r in with_positions(df, [F.col("id")], partitions=7).collect()}
     assert got == {x: i + 1 for i, x in enumerate(sorted(ids))}
     assert list(itertools.islice(sorted(got.values()), 3)) == [1, 2, 3]
 

@@ -98,3 +98,10 @@ def test_conflicting_versions_and_delivery_counts(spark):
     [counts] = delivery_counts(raw, "Patient").collect()
     assert (counts.landed_rows, counts.exact_repeats, counts.versions,
             counts.repeated_deliveries, counts.conflicting_versions) == (5, 1, 2, 2, 2)
+
+
+def test_equal_paths_of_different_fields_keep_both_values(spark):
+    record = '{"id": "p1", "maritalStatus.code": "M", "maritalStatus": {"code": "S"}, "x": 1}'
+    rows = bronze_rows(records_frame(spark, record_rows("Patient", [record])), PATIENT)
+    rescued = json.loads(rows.first()["_rescued_data"])
+    assert sorted(rescued["maritalStatus.code"]) == ["M", "S"] and rescued["x"] == 1

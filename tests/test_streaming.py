@@ -9,9 +9,11 @@ from tests.conftest import record_rows
 from wardflow.operators.bronze import bronze_rows
 from wardflow.operators.flatten import flatten
 from wardflow.operators.history import current_versions, silver_history
+from wardflow.plans.core import bronze_ingest
 from wardflow.resources import ENCOUNTER, OBSERVATION
 from wardflow.session import new_run_dir
 from wardflow.sources.records import RECORD_SCHEMA_DDL
+from wardflow.sources.tables import Warehouse
 from wardflow.streaming.jobs import dedup_stream, history_stream
 from wardflow.streaming.upkeep import hourly_partials, merge_hourly, merge_open, open_partials
 
@@ -116,3 +118,17 @@ def test_open_encounters_follow_the_current_version(spark, feed):
     upkeep = history_stream(spark, feed, ENCOUNTER, new_run_dir(spark, "open"), "*.parquet", 1,
                             (("open", open_partials),))
     assert merge_open(upkeep.derived_rows("open")).collect()[0].open_encounters == 1
+
+
+def test_a_page_in_two_files_is_loaded_whole_and_once(spark, feed):
+    page = feed_rows(0)
+    for row in page:  # two part files of one table folder, and one file version
+        (spark.createDataFrame([row], RECORD_SCHEMA_DDL).coalesce(1)
+         .write.mode("append").parquet(f"{feed}/observation_records.parquet"))
+    warehouse = Warehouse.fresh(spark, "split_page")
+    for _ in range(2):
+        bronze = bronze_ingest(spark, feed, OBSERVATION, warehouse, max_files_per_trigger=1)
+        assert sorted(r.id for r in bronze.collect()) == ["o1", "o2"]
+    spark.createDataFrame(page + feed_rows(1), RECORD_SCHEMA_DDL).coalesce(1).write.mode(
+        "append").parquet(f"{feed}/observation_records.parquet")
+    assert bronze_ingest(spark, feed, OBSERVATION, warehouse).count() == 3

@@ -148,7 +148,23 @@ def rescued_json(entries: Column) -> Column:
     kept = F.filter(entries, lambda e: e.isNotNull())
     ordered = F.array_sort(kept, lambda a, b: F.when(a["k"] < b["k"], -1)
                            .when(a["k"] > b["k"], 1).otherwise(0))
-    return F.when(F.size(kept) > 0, F.to_json(F.map_from_entries(ordered)))
+    # A literal field name such as "a.b" can equal the path of a field b inside a. Their values
+    # then share the path as an array, in the order in which they were found.
+    paths = F.array_distinct(F.transform(ordered, lambda e: e["k"]))
+    shared = F.transform(paths, lambda path: _let(
+        F.filter(ordered, lambda e: e["k"] == path),
+        lambda own: F.concat(_json_key(path), F.when(F.size(own) == 1, F.to_json(F.get(own, 0)["v"]))
+                             .otherwise(F.concat(F.lit("["), F.array_join(F.transform(
+                                 own, lambda e: F.to_json(e["v"])), ","), F.lit("]"))))))
+    return F.when(F.size(kept) == 0, None).when(
+        F.size(paths) == F.size(kept), F.to_json(F.map_from_entries(ordered))).otherwise(
+        F.concat(F.lit("{"), F.array_join(shared, ","), F.lit("}")))
+
+
+def _json_key(name: Column) -> Column:
+    """``"name":`` with the name escaped as JSON."""
+    pair = F.to_json(F.create_map(name, F.lit(0)))
+    return F.substring(pair, F.lit(2), F.length(pair) - 3)
 
 
 def conform_record_columns(df: DataFrame, obj_col: str, record_col: str, schema: StructType

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.scalars import length_of_stay_days, reference_id
 from wardflow.operators.history import current_versions
+from wardflow.operators.ordering import with_positions
 from wardflow.plans.clinical import INPATIENT, next_admissions
 from wardflow.plans.layers import Layers
 from wardflow.resources import CONDITION, ENCOUNTER, PATIENT
@@ -29,28 +30,6 @@ HOLDOUT_EVERY = 5
 CATEGORICAL = ("encounter_type", "primary_reason", "admit_source", "gender")
 
 
-def ordered_positions(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
-    """Add ``_position``, the 1-based rank of each row by ``column`` (unique values).
-
-    Rows are range-partitioned and sorted within partitions; a row's position is
-    its partition's offset (from a table of one row per partition) plus its
-    index inside the partition.
-    """
-    spark = df.sparkSession
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    local_bits = 33
-    indexed = (df.repartitionByRange(partitions, column).sortWithinPartitions(column)
-               .withColumn("_mid", F.monotonically_increasing_id()))
-    indexed = (indexed.withColumn("_part", F.shiftright("_mid", local_bits))
-               .withColumn("_local", F.col("_mid").bitwiseAND((1 << local_bits) - 1)))
-    sizes = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size"))
-                           .alias("_offset"))
-    return (indexed.join(F.broadcast(offsets), "_part")
-            .withColumn("_position", F.col("_offset") + F.col("_local") + 1)
-            .drop("_mid", "_part", "_local", "_offset"))
-
-
 def _saved(predictions: DataFrame, path: str) -> DataFrame:
     """Store a model's predictions next to the model and return them as stored."""
     predictions.write.mode("overwrite").parquet(path)
@@ -81,8 +60,8 @@ def inpatient_features(layers: Layers) -> DataFrame:
 
 
 def with_holdout(df: DataFrame) -> DataFrame:
-    return (ordered_positions(df, "encounter_id")
-            .withColumn("in_holdout", F.col("_position") % HOLDOUT_EVERY == 0).drop("_position"))
+    return (with_positions(df, [F.col("encounter_id")], "_position")
+            .withColumn("in_holdout", (F.col("_position") + 1) % HOLDOUT_EVERY == 0).drop("_position"))
 
 
 def feature_stages(extra_numeric: tuple[str, ...] = ()) -> list:
@@ -90,7 +69,7 @@ def feature_stages(extra_numeric: tuple[str, ...] = ()) -> list:
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     vocabulary = CountVectorizer(inputCol="conditions", outputCol="conditions_vec", binary=True,
-                                 minDF=1.0)
+                                 minDF=1.0, vocabSize=2**31 - 1)
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["conditions_vec", "age_at_admission",
                                                         *extra_numeric],
@@ -137,24 +116,29 @@ def readmission_risk_model(spark: SparkSession, data_dir: str,
     row per finished stay with its label, risk and hold-out flag.
     """
     layers = Layers(spark, data_dir)
-    stays = inpatient_features(layers).where(F.col("discharge_time").isNotNull()
-                                             & F.col("patient_id").isNotNull()
+    known = inpatient_features(layers).where(F.col("patient_id").isNotNull()
                                              & (F.col("patient_id") != ""))
-    nexts = next_admissions(stays.select("encounter_id", "patient_id", "admission_time",
+    # Stays still open count as readmissions of earlier ones, though they are not scored.
+    nexts = next_admissions(known.select("encounter_id", "patient_id", "admission_time",
                                          "discharge_time"))
+    stays = known.where(F.col("discharge_time").isNotNull())
+    last_seen = known.agg(F.max(F.greatest("admission_time", "discharge_time"))).first()[0]
     gap = F.unix_micros("next_admission_time") - F.unix_micros("discharge_time")
     labels = nexts.select("encounter_id", (F.col("next_encounter_id").isNotNull()
                                            & (gap <= F.lit(30 * 86_400_000_000)))
                           .cast("double").alias("readmitted"))
     data = (with_holdout(stays.join(labels, "encounter_id"))
             .withColumn("length_of_stay", F.coalesce(F.col("label"), F.lit(0.0))).persist())
-    train = data.where(~F.col("in_holdout"))
+    # Whether a stay of the last 30 days leads to a readmission is not known yet.
+    settled = (F.col("readmitted") == 1) | (
+        F.col("discharge_time") <= F.lit(last_seen) - F.expr("INTERVAL 30 DAYS"))
+    train = data.where(~F.col("in_holdout") & settled)
     model = Pipeline(stages=[*feature_stages(("length_of_stay",)), LogisticRegression(
         featuresCol="features", labelCol="readmitted", regParam=0.05, maxIter=50)]).fit(train)
     run_dir = new_run_dir(spark, "readmission_risk_model")
     model.write().overwrite().save(f"{run_dir}/model")
     predicted = model.transform(data).withColumn("risk", vector_to_array("probability")[1])
-    holdout = predicted.where(F.col("in_holdout"))
+    holdout = predicted.where(F.col("in_holdout") & settled)
     auc = None
     if holdout.select("readmitted").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="readmitted",

@@ -16,7 +16,6 @@ from wardflow.session import read_table
 RECORD_COLUMNS = ("file_path", "position", "modified_at", "record")
 RECORD_SCHEMA_DDL = "file_path STRING, position INT, modified_at TIMESTAMP, record STRING"
 ELEMENT_KEY = ("file_path", "position", "modified_at")
-FILE_VERSION_KEY = ("file_path", "modified_at")
 
 
 def read_records(spark: SparkSession, data_dir: str, spec: ResourceSpec) -> DataFrame:

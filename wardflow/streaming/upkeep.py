@@ -30,10 +30,10 @@ from wardflow.operators.bronze import bronze_rows
 from wardflow.operators.flatten import flatten
 from wardflow.operators.history import current_versions, silver_history
 from wardflow.resources import DEFAULT_BASE_URL, ResourceSpec
-from wardflow.sources.records import FILE_VERSION_KEY
+from wardflow.sources.records import ELEMENT_KEY
 from wardflow.streaming.ingest import (
     BATCH_COLUMN,
-    new_file_versions,
+    new_elements,
     path_exists,
     record_stream,
     run_to_completion,
@@ -92,7 +92,7 @@ class HistoryUpkeep:
             BUCKET_COLUMN, key_bucket(self.spec.key, self.buckets))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = new_file_versions(self.spark, batch, self.versions_path, batch_id).persist()
+        rows = new_elements(self.spark, batch, self.versions_path, batch_id).persist()
         try:
             changes = self.changes_of(rows).persist()
             (changes.withColumn(BATCH_COLUMN, F.lit(batch_id))
@@ -102,7 +102,7 @@ class HistoryUpkeep:
             changes.unpersist()
             if touched:
                 self.rebuild(touched)
-            write_batch_folder(rows.select(*FILE_VERSION_KEY).distinct(), self.versions_path, batch_id)
+            write_batch_folder(rows.select(*ELEMENT_KEY), self.versions_path, batch_id)
         finally:
             rows.unpersist()
 
@@ -219,7 +219,7 @@ class FirstArrivalDedup:
         return f"{self.root}/file_versions"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = new_file_versions(self.spark, batch, self.versions_path, batch_id).persist()
+        rows = new_elements(self.spark, batch, self.versions_path, batch_id).persist()
         try:
             key = [self.spec.key, "updated_at"]
             clean = flatten(bronze_rows(rows, self.spec, self.base_url, dedup=False), self.spec)
@@ -237,7 +237,7 @@ class FirstArrivalDedup:
             (first.withColumn(BATCH_COLUMN, F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BATCH_COLUMN, BUCKET_COLUMN).parquet(self.output_path))
-            write_batch_folder(rows.select(*FILE_VERSION_KEY).distinct(), self.versions_path, batch_id)
+            write_batch_folder(rows.select(*ELEMENT_KEY), self.versions_path, batch_id)
             first.unpersist()
         finally:
             rows.unpersist()
