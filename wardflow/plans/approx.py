@@ -81,7 +81,12 @@ def normalized(column: str):
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients grouped transitively by shared email or same name and birth date."""
-    patients = current_versions(Layers(spark, data_dir).history(PATIENT)).select(
+    return identity_clusters(Layers(spark, data_dir).current(PATIENT))
+
+
+def identity_clusters(current_patients: DataFrame) -> DataFrame:
+    """``patient_id, cluster_id`` (the least id of the cluster) and ``cluster_size``."""
+    patients = current_patients.select(
         F.col("patient_id").alias("id"), "primary_phone_or_email", "last_name", "first_name",
         "birth_date")
     email = normalized("primary_phone_or_email")
@@ -92,7 +97,7 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("id", F.to_json(F.array(normalized("last_name"), normalized("first_name"),
                                                F.col("birth_date").cast("string")))
                        .alias("key")))
-    labels = connected_components(spark, patients.select("id"), by_email.unionByName(by_name))
+    labels = connected_components(patients.sparkSession, patients.select("id"), by_email.unionByName(by_name))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "component").select(
         F.col("id").alias("patient_id"), F.col("component").alias("cluster_id"), "cluster_size")
