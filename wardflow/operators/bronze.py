@@ -2,7 +2,8 @@
 
 Bronze rows keep hidden lineage columns (``_file_path``, ``_position``,
 ``_modified_at``, ``_record``, ``_is_object``): the raw record, where and when it
-landed, and whether it parsed as a JSON object. History uses them to settle ties
+landed, and whether it parsed as a JSON object. Records from crawled pages also keep
+``_response_id``, the response that delivered them. History uses them to settle ties
 between deliveries of one version; quality reports use them to explain rejects.
 """
 
@@ -17,7 +18,7 @@ from wardflow.operators.rescue import conform_record_columns, parse_object
 from wardflow.resources import DEFAULT_BASE_URL, ResourceSpec, lineage_url
 from wardflow.sources.records import fetch_date_of, one_row_per_element
 
-HIDDEN_COLUMNS = ("_file_path", "_position", "_modified_at", "_record", "_is_object")
+HIDDEN_COLUMNS = ("_file_path", "_position", "_modified_at", "_record", "_is_object", "_response_id")
 
 
 def load_time(load_ts: _dt.datetime | str | None = None):
@@ -35,7 +36,8 @@ def bronze_rows(records: DataFrame, spec: ResourceSpec, base_url: str = DEFAULT_
     other repeats stay. No row is dropped or fails because of drift.
     """
     rows = one_row_per_element(records) if dedup else records
-    staged = rows.select("file_path", "position", "modified_at", "record",
+    response = ["response_id"] if "response_id" in records.columns else []
+    staged = rows.select("file_path", "position", "modified_at", "record", *response,
                          parse_object(F.col("record")).alias("_obj"))
     staged, columns, rescued = conform_record_columns(staged, "_obj", "record", spec.schema)
     return staged.select(
@@ -49,6 +51,7 @@ def bronze_rows(records: DataFrame, spec: ResourceSpec, base_url: str = DEFAULT_
         F.col("modified_at").alias("_modified_at"),
         F.col("record").alias("_record"),
         F.col("_obj").isNotNull().alias("_is_object"),
+        *[F.col(c).alias("_response_id") for c in response],
     )
 
 

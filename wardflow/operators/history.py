@@ -4,7 +4,8 @@ Rules:
 
 1. Rows with a NULL sequence value are rejected (and can be counted).
 2. One row survives per key and sequence value: the one whose file version
-   landed last (greatest ``_modified_at``), then the greatest raw record text.
+   landed last (greatest ``_modified_at``), then the greatest raw record text. Among
+   crawled pages fetched at one instant, the greatest response id and position win.
 3. With the sequence column tracked (the default) each surviving row is a
    version. With content-only tracking, a row opens a version when any tracked
    column differs null-safely from the previous row; A, B, A is three versions.
@@ -32,9 +33,11 @@ START, END = "__START_AT", "__END_AT"
 SEQUENCE = "updated_at"
 
 
-def survivor_order() -> list[Column]:
-    """Tie-break among deliveries of one key and sequence value: best first."""
-    return [F.col("_modified_at").desc_nulls_last(), F.col("_record").desc_nulls_last()]
+def survivor_columns(changes: DataFrame) -> list[str]:
+    """What ranks the deliveries of one key and sequence value; the greatest survives."""
+    if "_response_id" in changes.columns:
+        return ["_modified_at", "_response_id", "_position"]
+    return ["_modified_at", "_record"]
 
 
 def accepted_changes(changes: DataFrame, sequence: str = SEQUENCE) -> DataFrame:
@@ -53,7 +56,8 @@ def _drop_hidden(df: DataFrame) -> DataFrame:
 
 def latest_per_version(changes: DataFrame, key: str, sequence: str = SEQUENCE) -> DataFrame:
     """One row per (key, sequence value): the surviving delivery (rule 2)."""
-    ordered = Window.partitionBy(key).orderBy(F.col(sequence).asc(), *survivor_order())
+    ordered = Window.partitionBy(key).orderBy(
+        F.col(sequence).asc(), *[F.col(c).desc_nulls_last() for c in survivor_columns(changes)])
     previous = F.lag(sequence).over(ordered)
     return (accepted_changes(changes, sequence)
             .withColumn("_prev_seq", previous)
@@ -106,6 +110,17 @@ def current_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col(END).isNull())
 
 
+def latest_deliveries(changes: DataFrame, key: str, columns: Sequence[str],
+                      sequence: str = SEQUENCE) -> DataFrame:
+    """``columns`` of the delivery that each key's open version comes from.
+
+    One aggregate, which combines the deliveries of a frequent key before they are shuffled.
+    """
+    order = F.struct(sequence, *survivor_columns(changes))
+    return (accepted_changes(changes, sequence).groupBy(key)
+            .agg(F.max_by(F.struct(*columns), order).alias("_latest")).select(key, "_latest.*"))
+
+
 def as_of(history: DataFrame, instant: Column) -> DataFrame:
     """The version of each key valid at ``instant``."""
     return history.where((F.col(START) <= instant)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,13 +45,10 @@ def misra_gries_summary(df: DataFrame, column: str, k: int) -> DataFrame:
 def merge_summaries(summaries: DataFrame, k: int) -> DataFrame:
     """Merge per-task summaries into one of ``k`` counters.
 
-    The merged table holds at most k counters per task, so the final cut runs
-    over a size bounded by k times the number of tasks.
+    The cut is the least of the k + 1 largest sums, which every task narrows down for itself.
     """
     summed = summaries.groupBy("item").agg(F.sum("count").alias("count"))
-    ranked = summed.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("count").desc())))
-    cut = ranked.where(F.col("_rank") == k + 1).select(F.col("count").alias("_cut"))
-    cut_value = cut.withColumn("_k", F.lit(1))
-    joined = ranked.withColumn("_k", F.lit(1)).join(F.broadcast(cut_value), "_k", "left")
-    return (joined.select("item", (F.col("count") - F.coalesce("_cut", F.lit(0))).alias("count"))
-            .where(F.col("count") > 0))
+    largest = summed.select("count").orderBy(F.col("count").desc()).limit(k + 1)
+    cut = largest.agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(0).alias("_cut"))
+    return (summed.join(F.broadcast(cut), F.col("count") > F.col("_cut"))
+            .select("item", (F.col("count") - F.col("_cut")).alias("count")))

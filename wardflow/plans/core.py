@@ -13,9 +13,16 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.bronze import public_columns
-from wardflow.operators.history import current_versions, silver_history
-from wardflow.operators.marts import encounter_master, observation_analytics, patient_snapshot
+from wardflow.operators.bronze import bronze_rows, public_columns
+from wardflow.operators.flatten import flatten
+from wardflow.operators.history import current_versions, latest_deliveries, silver_history
+from wardflow.operators.marts import (
+    encounter_master,
+    observation_analytics,
+    observation_components,
+    patient_snapshot,
+)
+from wardflow.plans.crawl import MANIFEST_TABLE
 from wardflow.plans.layers import DEFAULT_AS_OF, Layers
 from wardflow.resources import (
     CONDITION,
@@ -27,8 +34,15 @@ from wardflow.resources import (
     spec_for,
 )
 from wardflow.session import prepare
+from wardflow.sources.landing import landing_stream
 from wardflow.sources.tables import Warehouse
-from wardflow.streaming.ingest import BATCH_COLUMN, BronzeLoader, record_stream, run_to_completion
+from wardflow.streaming.ingest import (
+    BATCH_COLUMN,
+    BronzeLoader,
+    record_stream,
+    run_to_completion,
+    write_batch_folder,
+)
 
 GOLD_COMMENTS = {
     "gold_patient_current_snapshot":
@@ -48,6 +62,32 @@ def _spec(resource: ResourceSpec | str) -> ResourceSpec:
 
 # --- bronze -----------------------------------------------------------------
 
+def load_bronze(stream: DataFrame, spec: ResourceSpec, warehouse: Warehouse,
+                base_url: str = DEFAULT_BASE_URL,
+                load_ts: _dt.datetime | str | None = None) -> DataFrame:
+    """Append the records of ``stream`` not loaded before to the type's bronze table.
+
+    Returns the whole table with its lineage columns; it is empty when nothing has landed.
+    """
+    spark = stream.sparkSession
+    state = f"{warehouse.root}/_state/{spec.bronze_table}"
+    loader = BronzeLoader(spark, spec, warehouse.path(spec.bronze_table), state, base_url, load_ts)
+    columns = bronze_rows(spark.createDataFrame([], stream.schema), spec, dedup=False)
+    warehouse.create(spec.bronze_table, columns.withColumn(BATCH_COLUMN, F.lit(0)).schema, BATCH_COLUMN,
+                     comment=f"Raw {spec.name} resources with rescued drift and lineage.",
+                     properties={"layer": "bronze"})
+    run_to_completion(stream, loader, f"{state}/checkpoint")
+    return warehouse.read_partitions(spec.bronze_table)
+
+
+def bronze_from_landing(landing_root: str, resource: ResourceSpec | str,
+                        warehouse: Warehouse) -> DataFrame:
+    """Load the landed page files of a type that ``warehouse`` lists in its landing manifest."""
+    spec = _spec(resource)
+    stream = landing_stream(warehouse.spark, landing_root, spec.name, warehouse.read(MANIFEST_TABLE))
+    return load_bronze(stream, spec, warehouse)
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str, resource: ResourceSpec | str,
                   warehouse: Warehouse | None = None, base_url: str = DEFAULT_BASE_URL,
                   load_ts: _dt.datetime | str | None = None,
@@ -61,13 +101,8 @@ def bronze_ingest(spark: SparkSession, data_dir: str, resource: ResourceSpec | s
     prepare(spark)
     spec = _spec(resource)
     wh = warehouse or Warehouse.fresh(spark, spec.bronze_table)
-    state = f"{wh.root}/_state/{spec.bronze_table}"
-    loader = BronzeLoader(spark, spec, wh.path(spec.bronze_table), state, base_url, load_ts)
     stream = record_stream(spark, data_dir, f"{spec.records_table}.parquet", max_files_per_trigger)
-    run_to_completion(stream, loader, f"{state}/checkpoint")
-    table = wh.register(spec.bronze_table, properties={"layer": "bronze"},
-                        comment=f"Raw {spec.name} resources with rescued drift and lineage.")
-    return public_columns(table).drop(BATCH_COLUMN)
+    return public_columns(load_bronze(stream, spec, wh, base_url, load_ts)).drop(BATCH_COLUMN)
 
 
 def bronze_patient_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +132,26 @@ def clean_view(spark: SparkSession, data_dir: str, resource: ResourceSpec | str)
     return public_columns(Layers(spark, data_dir).clean(_spec(resource)))
 
 
+def clean_from_bronze(resource: ResourceSpec | str, warehouse: Warehouse) -> DataFrame:
+    """Read the stored bronze table as a stream and append what is new to its clean table.
+
+    Call only after the bronze load is complete: a repeated bronze batch gets new files.
+    """
+    spec, spark = _spec(resource), warehouse.spark
+    table = f"clean_{spec.lower}"
+    bronze = warehouse.read(spec.bronze_table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(flatten(batch, spec), warehouse.path(table), batch_id)
+
+    warehouse.create(table, flatten(bronze, spec).withColumn(BATCH_COLUMN, F.lit(0)).schema, BATCH_COLUMN,
+                     comment=f"Flat change feed of {spec.name} resources.",
+                     properties={"layer": "silver"})
+    stream = spark.readStream.schema(bronze.schema).parquet(warehouse.path(spec.bronze_table))
+    run_to_completion(stream, write, f"{warehouse.root}/_state/{table}/checkpoint")
+    return warehouse.read_partitions(table).drop(BATCH_COLUMN)
+
+
 def patient_clean_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_view(spark, data_dir, PATIENT)
 
@@ -115,22 +170,26 @@ def observation_clean_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- silver -------------------------------------------------------------------
 
-def build_silver(spark: SparkSession, data_dir: str, resource: ResourceSpec | str,
-                 warehouse: Warehouse, layers: Layers | None = None) -> DataFrame:
+def stored_clean(spark: SparkSession, data_dir: str, resource: ResourceSpec | str,
+                 warehouse: Warehouse) -> DataFrame:
+    """The type's clean view, written to ``clean_<type>`` so that its records are parsed once."""
+    spec = _spec(resource)
+    return warehouse.overwrite(Layers(spark, data_dir).clean(spec), f"clean_{spec.lower}",
+                               comment=f"Flat change feed of {spec.name} resources.",
+                               properties={"layer": "silver"})
+
+
+def build_silver(clean: DataFrame, resource: ResourceSpec | str, warehouse: Warehouse) -> DataFrame:
     """Write a type's full history to ``silver_<type>`` and count the rejects.
 
-    Rejected rows (NULL ``updated_at``) are counted by a separate aggregate that
-    selects only the id and the update time, so column pruning leaves the rest of
-    the record unconformed; the count replaces the type's row in
-    ``silver_rejects``.
+    ``clean`` is read twice, so it should be stored. The number of rejected rows (NULL
+    ``updated_at``) replaces the type's row in ``silver_rejects``.
     """
-    spec = _spec(resource)
-    layers = layers or Layers(spark, data_dir)
-    clean = layers.clean(spec)
+    spec, spark = _spec(resource), clean.sparkSession
     table = warehouse.overwrite(silver_history(clean, spec), spec.silver_table,
                                 comment=f"Type-2 history of {spec.name} resources.",
                                 properties={"layer": "silver"})
-    rejected = clean.select("updated_at").where(F.col("updated_at").isNull()).count()
+    rejected = clean.where(F.col("updated_at").isNull()).count()
     warehouse.replace_partitions(
         spark.createDataFrame([(rejected, spec.name)], "rejected bigint, resource_type string"),
         "silver_rejects", ["resource_type"], comment="Rows rejected for a NULL updated_at.",
@@ -140,7 +199,8 @@ def build_silver(spark: SparkSession, data_dir: str, resource: ResourceSpec | st
 
 def silver_job(spark: SparkSession, data_dir: str, resource: ResourceSpec | str) -> DataFrame:
     spec = _spec(resource)
-    return build_silver(spark, data_dir, spec, Warehouse.fresh(spark, spec.silver_table))
+    warehouse = Warehouse.fresh(spark, spec.silver_table)
+    return build_silver(stored_clean(spark, data_dir, spec, warehouse), spec, warehouse)
 
 
 def silver_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +258,8 @@ def refresh_gold(spark: SparkSession, warehouse: Warehouse, as_of: _dt.date | st
 def _gold_job(spark: SparkSession, data_dir: str, table: str, needs: tuple[ResourceSpec, ...],
               as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     warehouse = Warehouse.fresh(spark, table)
-    layers = Layers(spark, data_dir)
     for spec in needs:
-        build_silver(spark, data_dir, spec, warehouse, layers)
+        build_silver(stored_clean(spark, data_dir, spec, warehouse), spec, warehouse)
     return refresh_gold(spark, warehouse, as_of, (table,))[table]
 
 
@@ -220,3 +279,13 @@ def gold_observation_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current observations with the patient's gender and birth date."""
     return _gold_job(spark, data_dir, "gold_observation_analytics", (PATIENT, OBSERVATION))
 
+
+def gold_observation_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single measurements inside current panel observations."""
+    columns = ("patient_reference", "encounter_reference", "observation_name",
+               "effective_timestamp", "status", "_record")
+    current = latest_deliveries(Layers(spark, data_dir).clean(OBSERVATION), OBSERVATION.key, columns)
+    return Warehouse.fresh(spark, "gold_observation_components").overwrite(
+        observation_components(current), "gold_observation_components",
+        comment="One row per measurement inside a current panel observation.",
+        properties={"layer": "gold"})

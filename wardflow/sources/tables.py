@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardflow.session import new_run_dir
 
@@ -75,16 +76,19 @@ class Warehouse:
         if created:
             self._describe(table, comment, properties)
 
-    def register(self, table: str, comment: str | None = None,
-                 properties: dict[str, str] | None = None) -> DataFrame:
-        """Register Parquet data already written at ``path(table)`` as a table."""
-        if not self.exists(table):
-            self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet "
-                           f"LOCATION '{_quote(self.path(table))}'")
-            self._describe(table, comment, properties)
-        columns = self.spark.catalog.listColumns(f"{self.database}.{table}")
-        if any(c.isPartition for c in columns):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+    def create(self, table: str, schema: StructType, partition_by: str,
+               comment: str | None = None, properties: dict[str, str] | None = None) -> None:
+        """Create a partitioned table unless it exists; files already in its folder stay."""
+        if self.exists(table):
+            return
+        (self.spark.createDataFrame([], schema).write.mode("append").format("parquet")
+         .partitionBy(partition_by).option("path", self.path(table))
+         .saveAsTable(f"{self.database}.{table}"))
+        self._describe(table, comment, properties)
+
+    def read_partitions(self, table: str) -> DataFrame:
+        """Read a table whose partition folders were written straight to its path."""
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:
