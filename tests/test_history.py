@@ -8,7 +8,7 @@ from tests.golden import PATIENTS
 from wardflow.operators.bronze import bronze_rows
 from wardflow.operators.flatten import flatten
 from wardflow.operators.history import (END, START, current_versions, rejected_changes,
-                                        scd2_history, silver_history)
+                                        scd2_history, silver_history, with_version_at)
 from wardflow.resources import PATIENT
 
 
@@ -90,3 +90,17 @@ def test_history_ignores_arrival_order(spark):
     backward = intervals(scd2_history(changes(spark, list(reversed(rows))), "k"))
     assert forward == backward == sorted([("A", 1, 2), ("B", 3, None), ("C", 2, 3), ("Q", 5, None)],
                                          key=str)
+
+
+def test_version_at_an_instant_equals_the_interval_join(spark):
+    history = spark.sql("""SELECT * FROM VALUES ('a', 1, 3, 'x'), ('a', 3, 7, NULL), ('a', 7, NULL, 'z'),
+                        ('', 2, NULL, 'e') AS t(id, s, e, city)""").selectExpr(
+        "id", "timestamp_seconds(s) AS __START_AT", "timestamp_seconds(e) AS __END_AT", "city")
+    rows = spark.sql("""SELECT id AS who, timestamp_seconds(t) AS at FROM
+                     (SELECT explode(array('a', '', 'unknown', NULL)) AS id)
+                     CROSS JOIN (SELECT explode(array(0, 1, 2, 3, 6, 7, 9, 9, NULL)) AS t)""")
+    found = with_version_at(rows, "who", "at", history, "id", ["city"])
+    valid = ((rows["who"] == history["id"]) & (history["__START_AT"] <= rows["at"])
+             & (history["__END_AT"].isNull() | (rows["at"] < history["__END_AT"])))
+    expected = rows.join(history, valid, "left").select("who", "at", "city")
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))

@@ -125,3 +125,23 @@ def as_of(history: DataFrame, instant: Column) -> DataFrame:
     """The version of each key valid at ``instant``."""
     return history.where((F.col(START) <= instant)
                          & (F.col(END).isNull() | (instant < F.col(END))))
+
+
+def with_version_at(rows: DataFrame, key: str, instant: str, history: DataFrame, history_key: str,
+                    columns: Sequence[str]) -> DataFrame:
+    """Add ``columns`` of the version of ``key`` valid at ``instant``; NULL when there is none.
+
+    Rows and version starts are merged in order of time and the latest start is carried on, so no
+    row meets every version of its key. Rows without a key or an instant skip the scan.
+    """
+    starts = history.select(F.col(history_key).alias("_key"), F.col(START).alias("_at"),
+                            F.struct(*columns).alias("_version"))
+    wanted = rows.select(F.col(key).alias("_key"), F.col(instant).alias("_at"), F.struct("*").alias("_row"))
+    datable = F.col("_key").isNotNull() & F.col("_at").isNotNull()
+    so_far = (Window.partitionBy("_key").orderBy("_at", F.col("_row").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (starts.unionByName(wanted.where(datable), allowMissingColumns=True)
+             .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
+             .where(F.col("_row").isNotNull()))
+    return (found.unionByName(wanted.where(~datable), allowMissingColumns=True)
+            .select("_row.*", *[F.col("_version")[c].alias(c) for c in columns]))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.scalars import length_of_stay_days, reference_id, usable_id
 from wardflow.operators.analytics import exact_median, null_safe_join_condition, sessionize
-from wardflow.operators.history import END, START, as_of, current_versions
+from wardflow.operators.history import START, as_of, current_versions, with_version_at
 from wardflow.operators.marts import encounter_master, patient_snapshot
 from wardflow.plans.layers import DEFAULT_AS_OF, Layers
 from wardflow.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT
@@ -182,18 +182,13 @@ def encounter_admission_address(spark: SparkSession, data_dir: str) -> DataFrame
     layers = Layers(spark, data_dir)
     encounters = current_versions(layers.history(ENCOUNTER)).select(
         "encounter_id", reference_id("patient_reference").alias("patient_id"), "admission_time")
-    versions = layers.history(PATIENT).select(
-        F.col("patient_id").alias("_pid"), START, END, "city", "state", "postal_code",
-        "marital_status")
-    at_admission = (versions["_pid"] == encounters["patient_id"]) \
-        & (versions[START] <= encounters["admission_time"]) \
-        & (versions[END].isNull() | (encounters["admission_time"] < versions[END]))
-    current = versions.where(F.col(END).isNull()).select(
-        F.col("_pid").alias("_cur_pid"), F.col("city").alias("current_city"))
-    joined = (encounters.join(versions, at_admission, "left")
-              .join(current, encounters["patient_id"] == current["_cur_pid"], "left"))
-    return joined.select("encounter_id", "patient_id", "admission_time", "city", "state",
-                         "postal_code", "marital_status", "current_city")
+    patients = layers.history(PATIENT)
+    recorded = with_version_at(encounters, "patient_id", "admission_time", patients, "patient_id",
+                               ("city", "state", "postal_code", "marital_status"))
+    current = current_versions(patients).select("patient_id", F.col("city").alias("current_city"))
+    return (recorded.join(current, "patient_id", "left")
+            .select("encounter_id", "patient_id", "admission_time", "city", "state",
+                    "postal_code", "marital_status", "current_city"))
 
 
 # --- conditions -------------------------------------------------------------------

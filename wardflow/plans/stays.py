@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.scalars import length_of_stay_days, reference_id
-from wardflow.operators.history import START
+from wardflow.operators.history import END, START, with_version_at
 from wardflow.plans.layers import Layers
 from wardflow.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT
 from wardflow.sources.tables import Warehouse
@@ -49,19 +49,17 @@ def encounter_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(encounters.select("encounter_id"), "encounter_id", "left_semi"),
         "bridge_encounter_condition", comment="The conditions of each encounter.")
 
-    starts = versions.groupBy(F.col("patient_id").alias("_patient")).agg(
-        F.min(START).alias("_first"), F.collect_list(START).alias("_starts"))
-    # A patient's versions follow each other without gaps: the last one begun is the valid one.
-    valid = F.array_max(F.filter("_starts", lambda start: start <= F.col("admission_time")))
+    first = versions.groupBy("patient_id").agg(F.min(START).alias("_first"))
     n_conditions = bridge.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("conditions"))
     n_observations = (layers.current(OBSERVATION)
                       .groupBy(reference_id("encounter_reference").alias("encounter_id"))
                       .agg(F.count(F.lit(1)).alias("observations")))
-    facts = (encounters.withColumn("patient_id", reference_id("patient_reference"))
-             .join(starts, F.col("patient_id") == F.col("_patient"), "left")
+    admitted = encounters.drop(START, END).withColumn("patient_id", reference_id("patient_reference"))
+    facts = (with_version_at(admitted, "patient_id", "admission_time", versions, "patient_id", [START])
+             .join(first, "patient_id", "left")
              .join(n_conditions, "encounter_id", "left").join(n_observations, "encounter_id", "left")
              .select("encounter_id", "patient_id",
-                     F.coalesce(valid, "_first").alias("patient_valid_from"),
+                     F.coalesce(START, "_first").alias("patient_valid_from"),
                      reference_id("practitioner_reference").alias("practitioner_id"),
                      "encounter_class", F.to_date("admission_time").alias("admission_date"),
                      F.to_date("discharge_time").alias("discharge_date"),
