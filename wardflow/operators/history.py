@@ -136,7 +136,8 @@ def with_version_at(rows: DataFrame, key: str, instant: str, history: DataFrame,
     """
     starts = history.select(F.col(history_key).alias("_key"), F.col(START).alias("_at"),
                             F.struct(*columns).alias("_version"))
-    wanted = rows.select(F.col(key).alias("_key"), F.col(instant).alias("_at"), F.struct("*").alias("_row"))
+    wanted = rows.select(F.col(key).alias("_key"), F.col(instant).alias("_at"),
+                         F.struct("*").alias("_row"))
     datable = F.col("_key").isNotNull() & F.col("_at").isNotNull()
     so_far = (Window.partitionBy("_key").orderBy("_at", F.col("_row").isNotNull())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
