@@ -2,7 +2,8 @@
 
 Greedy string tiling covers an item with pieces of a text: the longest run of words that
 both share is marked in both, then the longest that is left, until only runs below the
-least length remain. Shuffled or interrupted copies keep a high coverage. Runs are found by
+least length remain. Shuffled or interrupted copies keep a high coverage. Case and punctuation
+do not count, so a quote in capitals or with other commas is still a quote. Runs are found by
 Karp-Rabin hashes of word windows, and only texts that share enough of them are tiled.
 
 The benchmark is the query set: it is read in blocks of bounded size, and each block is held
@@ -12,7 +13,10 @@ against all texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
+from string import punctuation
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -27,6 +31,22 @@ LEAST_RUN = 4
 LEAST_COVERAGE = 0.5
 BLOCK_WORDS = 1_000_000
 FILTER_BITS = 22
+BLANKS = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
+
+
+@cache
+def _parts_words(char: str) -> bool:
+    """Whether a character beyond ASCII is punctuation or a space."""
+    return not char.isascii() and category(char)[0] in "PZ"
+
+
+def plain_text(text: str | None) -> str:
+    """The words of a text in one case, with blanks for all punctuation."""
+    text = (text or "").casefold()
+    if not text.isascii():
+        for char in filter(_parts_words, set(text)):
+            text = text.replace(char, " ")
+    return text.encode().translate(BLANKS).decode()
 
 
 def common_runs(item_at: np.ndarray, text_at: np.ndarray, width: int) -> list[tuple[int, int, int]]:
@@ -65,7 +85,7 @@ class Block:
     def __init__(self, items: list[tuple], width: int):
         self.width = width
         self.ids = [item_id for item_id, _ in items]
-        words = list(word_hashes([text for _, text in items]))
+        words = list(word_hashes([plain_text(text) for _, text in items]))
         self.sizes = np.array([len(w) for w in words])
         windows = [runs(w, width) for w in words]
         keys = np.concatenate([*windows, np.zeros(0, np.uint64)])
@@ -104,7 +124,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_run: int = LEAS
                least_coverage: float = LEAST_COVERAGE, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id, item_id, coverage`` for every text that gives away a benchmark item.
 
-    ``coverage`` is the share of the item's words that the text's tiles cover. NULL and
+    ``coverage`` is the share of the item's words that the text's tiles cover, whatever their
+    case and punctuation. NULL and
     empty texts, and items with fewer words than ``least_run``, match nothing. Repeated
     items are each reported.
     """
@@ -120,7 +141,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_run: int = LEAS
         def run(batches: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = [(doc_id, *hit) for doc_id, text in
-                        zip(batch["doc_id"], word_hashes(batch["text"].tolist()))
+                        zip(batch["doc_id"], word_hashes(list(map(plain_text, batch["text"]))))
                         for hit in block.value.coverages(text, least_coverage)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "coverage"])
 
