@@ -79,8 +79,8 @@ def mix(documents: DataFrame, targets: DataFrame, seed: int = 17,
                          F.col("_src").eqNullSafe(F.col("_name")))
             .withColumn("_budget", F.round("target").cast("long"))
             .select("_src", "_bucket", "_before", "source_size", "target",
-                    F.expr("coalesce(_budget div source_size, 0)").alias("_epochs"),
-                    F.expr("coalesce(_budget % source_size, 0)").alias("_rest")))
+                    F.expr("coalesce(_budget div nullif(source_size, 0), 0)").alias("_epochs"),
+                    F.expr("coalesce(_budget % nullif(source_size, 0), 0)").alias("_rest")))
     inside = (Window.partitionBy("source", "_mix_bucket").orderBy("_mix_key", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     start = F.col("_before") + F.sum("size").over(inside) - F.col("size")
