@@ -6,7 +6,7 @@ address suffix tell what to expect before reading. All are joined by Bayes' rule
 trust a declaration, and what a host mostly holds, is counted over all rows: a host with few
 texts leans on its suffix, and a rare suffix on the whole table.
 
-The byte models are fitted on a bounded sample of texts with a known language.
+The byte models are fitted on a bounded sample of texts of each known language.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from wardflow.llm.common import saved
 from wardflow.llm.urls import url_parts
 from wardflow.session import read_table
 
-SAMPLE = 8_000
+SAMPLE = 8_000  # texts of each language
+DRAW_BITS = 40
 TABLE_BITS = 16
 SURPRISE = 0.2  # runs of bytes overlap, so each counts as a fifth of an observation
 LEANING = 20.0  # texts of its suffix that a host's own count is mixed with
@@ -40,12 +41,15 @@ def byte_runs(data: np.ndarray) -> np.ndarray:
 def train_languages(known: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages and their log probabilities of byte runs, from rows with ``doc_id, text, lang``.
 
-    About ``sample`` rows, drawn by a hash of their ids, are counted; every run gets half a
-    count more, so none is impossible.
+    Of each language about ``sample`` rows, drawn by a hash of their ids, are counted, or all
+    if it has fewer: a rare language keeps its model in a table of any size. Every run gets
+    half a count more, so none is impossible.
     """
-    known = known.where(F.col("lang").isNotNull())
-    share = min(1.0, sample / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = known.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - DRAW_BITS)
+    drawn = known.join(F.broadcast(sizes), "lang").where(
+        draw * F.col("rows").cast("double") < float(sample << DRAW_BITS))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
