@@ -3,7 +3,8 @@
 Greedy string tiling covers an item with pieces of a text: the longest run of words that
 both share is marked in both, then the longest that is left, until only runs below the
 least length remain. Shuffled or interrupted copies keep a high coverage. Case and punctuation
-do not count, so a quote in capitals or with other commas is still a quote. Runs are found by
+do not count, so a quote in capitals or with other commas is still a quote. In scripts without
+blanks each character is a word. Items shorter than the least run have to occur whole. Runs are found by
 Karp-Rabin hashes of word windows, and only texts that share enough of them are tiled.
 
 The benchmark is the query set: it is read in blocks of bounded size, and each block is held
@@ -20,6 +21,7 @@ from unicodedata import category
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ LEAST_RUN = 4
 LEAST_COVERAGE = 0.5
 BLOCK_WORDS = 1_000_000
 FILTER_BITS = 22
+# Characters of scripts that put no blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+UNSPACED_WORD = regex.compile(UNSPACED + r"\p{M}*")
 BLANKS = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 
 
@@ -40,12 +45,20 @@ def _parts_words(char: str) -> bool:
     return not char.isascii() and category(char)[0] in "PZ"
 
 
+@cache
+def _is_unspaced(char: str) -> bool:
+    return UNSPACED_WORD.match(char) is not None
+
+
 def plain_text(text: str | None) -> str:
-    """The words of a text in one case, with blanks for all punctuation."""
+    """The words of a text in one case, with blanks between them and for all punctuation."""
     text = (text or "").casefold()
     if not text.isascii():
-        for char in filter(_parts_words, set(text)):
+        chars = set(text)
+        for char in filter(_parts_words, chars):
             text = text.replace(char, " ")
+        if any(map(_is_unspaced, chars)):
+            text = UNSPACED_WORD.sub(r" \g<0> ", text)
     return text.encode().translate(BLANKS).decode()
 
 
@@ -80,12 +93,12 @@ def tiled_words(found: list[tuple[int, int, int]], n_item: int, least: int) -> i
 
 
 class Block:
-    """Items of a benchmark and where each window of words stands in them."""
+    """Items of a benchmark, as plain texts, and where each window of words stands in them."""
 
     def __init__(self, items: list[tuple], width: int):
         self.width = width
         self.ids = [item_id for item_id, _ in items]
-        words = list(word_hashes([plain_text(text) for _, text in items]))
+        words = list(word_hashes([text for _, text in items]))
         self.sizes = np.array([len(w) for w in words])
         windows = [runs(w, width) for w in words]
         keys = np.concatenate([*windows, np.zeros(0, np.uint64)])
@@ -112,6 +125,9 @@ class Block:
         most = np.bincount(distinct, minlength=len(self.ids)) * self.width
         found = []
         for i in np.flatnonzero((most > 0) & (most >= least * self.sizes)).tolist():
+            if self.sizes[i] == self.width:
+                found.append((self.ids[i], 1.0))
+                continue
             own = item == i
             covered = tiled_words(common_runs(at[own], text_at[own], self.width),
                                   int(self.sizes[i]), self.width)
@@ -120,29 +136,38 @@ class Block:
         return found
 
 
+def item_blocks(items: list[tuple], width: int) -> list[Block]:
+    """One block for the items of at least ``width`` words and one for each smaller number."""
+    by_width: dict[int, list[tuple]] = {}
+    for item_id, text in items:
+        text = plain_text(text)
+        by_width.setdefault(min(width, len(text.encode().split())), []).append((item_id, text))
+    return [Block(own, words) for words, own in by_width.items() if words]
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_run: int = LEAST_RUN,
                least_coverage: float = LEAST_COVERAGE, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id, item_id, coverage`` for every text that gives away a benchmark item.
 
     ``coverage`` is the share of the item's words that the text's tiles cover, whatever their
-    case and punctuation. NULL and
-    empty texts, and items with fewer words than ``least_run``, match nothing. Repeated
-    items are each reported.
+    case and punctuation. Items with fewer words than ``least_run`` match texts that hold all
+    their words in a row. What has no words matches nothing. Repeated items are each reported.
     """
     spark = documents.sparkSession
     items = benchmark.select("item_id", "text")
-    words = items.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
+    unspaced = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(UNSPACED))
+    words = items.agg(F.sum(word_count(F.col("text")) + unspaced)).first()[0] or 0
     blocks = words // block_words + 1
     found = None
     for number in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        block = spark.sparkContext.broadcast(Block([tuple(r) for r in own.collect()], least_run))
+        block = spark.sparkContext.broadcast(item_blocks([tuple(r) for r in own.collect()], least_run))
 
         def run(batches: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = [(doc_id, *hit) for doc_id, text in
                         zip(batch["doc_id"], word_hashes(list(map(plain_text, batch["text"]))))
-                        for hit in block.value.coverages(text, least_coverage)]
+                        for part in block.value for hit in part.coverages(text, least_coverage)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "coverage"])
 
         hits = documents.select("doc_id", "text").mapInPandas(
