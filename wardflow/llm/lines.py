@@ -116,7 +116,8 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     text, keep = F.col("text"), F.col("keep")
     zeros = F.aggregate("keep", F.lit(0), lambda n, word: n + BITS - F.bit_count(word))
-    return documents.join(line_bitmaps(documents), "doc_id", "left").select(
+    # The bitmaps grow with the corpus, so both sides are sorted by id at every size.
+    return documents.join(line_bitmaps(documents).hint("merge"), "doc_id", "left").select(
         "doc_id", F.size(text_lines(text)).cast("long").alias("n_lines"),
         F.coalesce(zeros, F.lit(0)).cast("long").alias("n_dropped"),
         F.sha2(kept_lines(text, keep), 256).alias("kept_sha256"))
