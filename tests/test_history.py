@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +8,9 @@ from tests.conftest import record_rows, records_frame
 from tests.golden import PATIENTS
 from wardflow.operators.bronze import bronze_rows
 from wardflow.operators.flatten import flatten
-from wardflow.operators.history import (END, START, current_versions, rejected_changes,
-                                        scd2_history, silver_history, with_version_at)
+from wardflow.operators.history import (END, SPAN, START, current_versions, frequent_keys,
+                                        rejected_changes, scd2_history, silver_history, time_spans,
+                                        with_version_at)
 from wardflow.resources import PATIENT
 
 
@@ -104,3 +106,20 @@ def test_version_at_an_instant_equals_the_interval_join(spark):
              & (history["__END_AT"].isNull() | (rows["at"] < history["__END_AT"])))
     expected = rows.join(history, valid, "left").select("who", "at", "city")
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_frequent_keys_are_spread_over_tasks_without_other_results(spark):
+    rng = random.Random(11)
+    # Made-up changes: one key has most of them, with repeated instants and long stays of one value.
+    rows = [(rng.choice("aaaaaaab") if i % 9 else None, rng.choice(["A", "A", "A", "B", None]),
+             rng.choice([None, *range(1, 29)]), rng.randint(1, 9), f"r{i}") for i in range(400)]
+    df = changes(spark, rows)
+    assert frequent_keys(df, "k", tasks=4, least=10) == ["a"]
+    assert frequent_keys(df, "k", tasks=4) == []
+    spans = time_spans(df, "k", ["a"], tasks=4).groupBy(SPAN).count().collect()
+    assert len(spans) == 4 and max(r["count"] for r in spans) < 120
+    for tracked in (None, ["v"]):
+        whole = scd2_history(df, "k", tracked=tracked)
+        spread = scd2_history(df, "k", tracked=tracked, frequent=["a"], tasks=4)
+        assert spread.columns == whole.columns
+        assert sorted(map(str, spread.collect())) == sorted(map(str, whole.collect()))

@@ -1,6 +1,7 @@
 """Streams fed in several micro-batches, with restarts, must match the batch results."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from wardflow.resources import ENCOUNTER, OBSERVATION
 from wardflow.session import new_run_dir
 from wardflow.sources.records import RECORD_SCHEMA_DDL
 from wardflow.sources.tables import Warehouse
+from wardflow.streaming.ingest import log_elements, new_elements, seen_elements
 from wardflow.streaming.jobs import dedup_stream, history_stream
-from wardflow.streaming.upkeep import hourly_partials, merge_hourly, merge_open, open_partials
+from wardflow.streaming.upkeep import (HistoryUpkeep, hourly_partials, merge_hourly, merge_open,
+                                       open_partials)
 
 
 def observation(oid, updated, value, status="final", hour=8):
@@ -91,6 +94,47 @@ def test_replayed_batch_changes_nothing(spark, feed):
     assert comparable(upkeep.history()) == before
 
 
+def files_below(folder):
+    return {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")}
+
+
+def test_a_batch_writes_only_the_keys_it_touches(spark, feed):
+    root = new_run_dir(spark, "one_key")
+    write_feed(spark, feed, [0])
+    history_stream(spark, feed, OBSERVATION, root, "*.parquet")
+    before = files_below(f"{root}/history")
+    write_feed(spark, feed, [1])  # amends o1 only
+    upkeep = history_stream(spark, feed, OBSERVATION, root, "*.parquet")
+    after = files_below(f"{root}/history")
+    assert before.items() <= after.items()
+    written = spark.read.parquet(*[str(p) for p in after.keys() - before.keys()])
+    assert {r.observation_id for r in written.collect()} == {"o1"}
+    assert len(comparable(upkeep.history())) == 3
+
+
+def test_merged_batches_give_the_same_history(spark, feed):
+    upkeep = HistoryUpkeep(spark, OBSERVATION, new_run_dir(spark, "merged"), merged_batches=2,
+                           derived=(("hourly", hourly_partials),))
+    for i in range(4):
+        upkeep(spark.createDataFrame(feed_rows(i), RECORD_SCHEMA_DDL), i)
+    assert len(upkeep.merged.numbers()) == 1
+    assert comparable(upkeep.history()) == comparable(batch_history(spark))
+    upkeep(spark.createDataFrame(feed_rows(2), RECORD_SCHEMA_DDL), 2)  # replayed after the merge
+    assert comparable(upkeep.history()) == comparable(batch_history(spark))
+    assert sum(r.observations for r in merge_hourly(upkeep.derived_rows("hourly")).collect()) == 2
+
+
+def test_the_element_log_is_read_for_the_dates_of_a_batch_only(spark):
+    log = new_run_dir(spark, "elements")
+    for batch, day in enumerate(("2024-03-01", "2024-03-02", "2024-03-02")):
+        rows = record_rows("Patient", [{"id": f"p{batch}"}], day=day, page=batch)
+        log_elements(spark.createDataFrame(rows, RECORD_SCHEMA_DDL), log, batch)
+    late = spark.createDataFrame(record_rows("Patient", [{"id": "p0"}, {"id": "new"}], page=0), RECORD_SCHEMA_DDL)
+    assert [r.position for r in new_elements(spark, late, log, 3).collect()] == [1]
+    assert len(seen_elements(spark, log, ["2024-03-01"], 3).inputFiles()) == 1
+    assert new_elements(spark, late, log, 0).count() == 2  # the first batch again
+
+
 def test_first_arrival_dedup_emits_each_version_once(spark, feed):
     root = new_run_dir(spark, "dedup")
     write_feed(spark, feed, [0, 1])

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.bronze import bronze_rows, public_columns
 from wardflow.operators.flatten import flatten
-from wardflow.operators.history import current_versions, latest_deliveries, silver_history
+from wardflow.operators.history import (
+    current_versions,
+    frequent_keys,
+    latest_deliveries,
+    silver_history,
+)
 from wardflow.operators.marts import (
     encounter_master,
     observation_analytics,
@@ -182,11 +187,12 @@ def stored_clean(spark: SparkSession, data_dir: str, resource: ResourceSpec | st
 def build_silver(clean: DataFrame, resource: ResourceSpec | str, warehouse: Warehouse) -> DataFrame:
     """Write a type's full history to ``silver_<type>`` and count the rejects.
 
-    ``clean`` is read twice, so it should be stored. The number of rejected rows (NULL
+    ``clean`` is read several times, so it should be stored. The number of rejected rows (NULL
     ``updated_at``) replaces the type's row in ``silver_rejects``.
     """
     spec, spark = _spec(resource), clean.sparkSession
-    table = warehouse.overwrite(silver_history(clean, spec), spec.silver_table,
+    history = silver_history(clean, spec, frequent=frequent_keys(clean, spec.key))
+    table = warehouse.overwrite(history, spec.silver_table,
                                 comment=f"Type-2 history of {spec.name} resources.",
                                 properties={"layer": "silver"})
     rejected = clean.where(F.col("updated_at").isNull()).count()

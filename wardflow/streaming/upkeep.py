@@ -7,9 +7,13 @@ its input, so each micro-batch (in ``foreachBatch``) does:
    bronze and flatten to the clean change feed;
 2. write those changes to a change log, one folder per key bucket and batch
    (``_bucket=<b>/_batch=<id>``), replacing only its own folders;
-3. rebuild the history of the touched buckets from the change log and replace
-   those bucket folders of the history table (dynamic partition overwrite);
-4. rebuild each derived table's partial rows for the same buckets.
+3. rebuild the history of the keys it touched from the change log and write it to
+   the batch's own folder (``history/_batch=<id>``). The files of all other keys stay
+   as they are. A reader takes each key's rows from the last batch that wrote it;
+4. rebuild each derived table's partial rows for the buckets of those keys.
+
+After some batches their folders are merged into one, which a numbered file puts in
+their place (``compact``), so a reader never looks at many folders.
 
 Every step replaces exactly what the batch owns, so a batch replayed after a
 crash rewrites the same folders with the same content. A late file lands in
@@ -28,13 +32,14 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.bronze import bronze_rows
 from wardflow.operators.flatten import flatten
-from wardflow.operators.history import current_versions, silver_history
+from wardflow.operators.history import current_versions, frequent_keys, silver_history
 from wardflow.resources import DEFAULT_BASE_URL, ResourceSpec
-from wardflow.sources.records import ELEMENT_KEY
+from wardflow.sources.files import names_in, path_exists
+from wardflow.sources.releases import Releases
 from wardflow.streaming.ingest import (
     BATCH_COLUMN,
+    log_elements,
     new_elements,
-    path_exists,
     record_stream,
     run_to_completion,
     write_batch_folder,
@@ -42,6 +47,7 @@ from wardflow.streaming.ingest import (
 
 BUCKET_COLUMN = "_bucket"
 DEFAULT_BUCKETS = 64
+MERGED_BATCHES = 20
 
 # A derived table: (name, function of current versions -> partial rows).
 Derived = tuple[str, Callable[[DataFrame], DataFrame]]
@@ -62,12 +68,14 @@ class HistoryUpkeep:
 
     def __init__(self, spark: SparkSession, spec: ResourceSpec, root: str,
                  buckets: int = DEFAULT_BUCKETS, derived: tuple[Derived, ...] = (),
-                 base_url: str = DEFAULT_BASE_URL, load_ts: _dt.datetime | str | None = None):
+                 merged_batches: int = MERGED_BATCHES, base_url: str = DEFAULT_BASE_URL, load_ts: _dt.datetime | str | None = None):
         self.spark = spark
         self.spec = spec
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.derived = derived
+        self.merged_batches = merged_batches
+        self.merged = Releases(spark, f"{self.root}/merged")
         self.base_url = base_url
         self.load_ts = load_ts
 
@@ -99,27 +107,47 @@ class HistoryUpkeep:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET_COLUMN, BATCH_COLUMN).parquet(self.changes_path))
             touched = [r[0] for r in changes.select(BUCKET_COLUMN).distinct().collect()]
-            changes.unpersist()
             if touched:
-                self.rebuild(touched)
-            write_batch_folder(rows.select(*ELEMENT_KEY), self.versions_path, batch_id)
+                self.rebuild(changes.select(self.spec.key).distinct(), touched, batch_id)
+            changes.unpersist()
+            log_elements(rows, self.versions_path, batch_id)
         finally:
             rows.unpersist()
 
-    def rebuild(self, touched: list[int]) -> None:
-        """Recompute the history and derived rows of the touched buckets."""
+    def rebuild(self, keys: DataFrame, touched: list[int], batch_id: int) -> None:
+        """Write the history of ``keys``, which lie in the ``touched`` buckets, as this batch's."""
         log = (self.spark.read.parquet(self.changes_path)
-               .where(F.col(BUCKET_COLUMN).isin(touched)).drop(BATCH_COLUMN))
-        history = silver_history(log, self.spec).withColumn(
-            BUCKET_COLUMN, key_bucket(self.spec.key, self.buckets))
-        _overwrite_buckets(history, self.history_path)
+               .where(F.col(BUCKET_COLUMN).isin(touched)).drop(BUCKET_COLUMN, BATCH_COLUMN)
+               .join(keys, self.spec.key, "left_semi"))
+        history = silver_history(log, self.spec, frequent=frequent_keys(log, self.spec.key))
+        write_batch_folder(history, self.history_path, batch_id)
+        if batch_id - self._merged_up_to() >= self.merged_batches:
+            self.compact(batch_id)
         if self.derived:
-            rebuilt = (self.spark.read.parquet(self.history_path)
-                       .where(F.col(BUCKET_COLUMN).isin(touched)))
-            current = current_versions(rebuilt)
+            bucket = key_bucket(self.spec.key, self.buckets)
+            current = (current_versions(self._latest(bucket.isin(touched)))
+                       .withColumn(BUCKET_COLUMN, bucket))
             for name, build in self.derived:
                 self._write_partial(build(current), name, touched)
 
+    def _merged_up_to(self) -> int:
+        return int(self.merged.folders().get("last_batch", -1))
+
+    def _latest(self, where: Column | None = None) -> DataFrame:
+        """Rows of each key from the last batch that wrote it, with that batch."""
+        rows = self.spark.read.parquet(self.history_path).where(F.col(BATCH_COLUMN) > self._merged_up_to())
+        if self.merged.numbers():
+            rows = self.merged.read("history").unionByName(rows)
+        if where is not None:
+            rows = rows.where(where)
+        last = rows.groupBy(self.spec.key).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+        return rows.join(last, [self.spec.key, BATCH_COLUMN], "left_semi")
+
+    def compact(self, batch_id: int) -> None:
+        """Merge the folders of all batches up to ``batch_id``, the last one written."""
+        folder = self.merged.stage(self._latest(), "history")
+        self.merged.switch({"history": folder, "last_batch": str(batch_id)})
+
     def _write_partial(self, partial: DataFrame, name: str, touched: list[int]) -> None:
         # A touched bucket whose rows all disappeared must still be replaced, so
         # every touched bucket gets a marker row that readers ignore.
@@ -129,9 +157,9 @@ class HistoryUpkeep:
         _overwrite_buckets(marked, self.derived_path(name))
 
     def history(self) -> DataFrame:
-        if not path_exists(self.spark, self.history_path):
+        if not names_in(self.spark, self.history_path):
             raise RuntimeError("the stream has not produced a history yet")
-        return self.spark.read.parquet(self.history_path).drop(BUCKET_COLUMN)
+        return self._latest().drop(BATCH_COLUMN)
 
     def derived_rows(self, name: str) -> DataFrame:
         return (self.spark.read.parquet(self.derived_path(name))
@@ -237,7 +265,7 @@ class FirstArrivalDedup:
             (first.withColumn(BATCH_COLUMN, F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BATCH_COLUMN, BUCKET_COLUMN).parquet(self.output_path))
-            write_batch_folder(rows.select(*ELEMENT_KEY), self.versions_path, batch_id)
+            log_elements(rows, self.versions_path, batch_id)
             first.unpersist()
         finally:
             rows.unpersist()
