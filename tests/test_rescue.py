@@ -105,3 +105,20 @@ def test_equal_paths_of_different_fields_keep_both_values(spark):
     rows = bronze_rows(records_frame(spark, record_rows("Patient", [record])), PATIENT)
     rescued = json.loads(rows.first()["_rescued_data"])
     assert sorted(rescued["maritalStatus.code"]) == ["M", "S"] and rescued["x"] == 1
+
+
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["1.50", "1e3", "-0", "0.0", "12.5E-07", "7", "-3.25", "0.1234567890123456789", "1234567890" * 5]
+    records = [f'{{"id": {n}, "status": "it said: 2.0, ok", "note": {{"n": [{n}, "x\\" 1.0 "]}}, '
+               f'"valueQuantity": {{"value": {n}}}, "valueBoolean": {n}, "category": {n}}}' for n in numbers]
+    rows = {r.id: r for r in bronze_of(spark, OBSERVATION, records)}
+    assert set(rows) == set(numbers)
+    for number, row in rows.items():
+        assert row.status == "it said: 2.0, ok" and row.valueQuantity.value == float(number)
+        assert row._rescued_data == (f'{{"category":{number},"note":{{"n":[{number},"x\\" 1.0 "]}},'
+                                     f'"valueBoolean":{number}}}')
+
+
+def test_marking_numbers_makes_no_broken_record_whole(spark):
+    broken = ['{"id": 01, "x": 1.0}', '{"id": 1.0 2}', '{"id": "a", "x": 1.0', '{1.0: "a", "b": 2.0}']
+    assert [r.id for r in bronze_of(spark, OBSERVATION, broken)] == [None] * 4

@@ -15,6 +15,11 @@ boolean, a number for a double, and any scalar for a string (numbers and
 booleans as their JSON text). Absent fields and JSON nulls are NULL and are not
 rescued. Everything runs as built-in expressions on executors; nothing is
 decoded in Python.
+
+A VARIANT keeps the value of a number but not its spelling: ``1.50`` would come back as
+``1.5``, and a 50-digit integer as a double. Records with such numbers are therefore parsed
+with each number as a text behind a mark (``with_number_text``), which is taken off where the
+value is used or rescued.
 """
 
 from __future__ import annotations
@@ -35,6 +40,34 @@ ENTRY_DDL = "struct<k:string,v:variant>"
 # Kinds schema_of_variant reports for JSON numbers.
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
+# Two private characters in front of a number that is kept as text.
+NUMBER_MARK = "\ue000\ue001"
+# Numbers in JSON text that a VARIANT would spell anew: many digits, exponents, closing zeros, -0.
+RESPELLED = (r"[:\[,]\s*(?:-?(?:\d{16,}[\d.]*|\d+\.\d*0|\d+\.\d{15,}|\d[\d.]*[eE][-+]?\d+)|-0)"
+             r"\s*[,\]}]")
+# Whatever comes before the next number outside strings, and that number.
+NEXT_NUMBER = (r'\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+)'
+               r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?=\s*+[,\]}])")
+
+
+def with_number_text(record: Column) -> Column:
+    """JSON text whose numbers are marked strings, if it has numbers that parsing would respell.
+
+    Text that is not JSON stays so: a number is marked only where one may stand.
+    """
+    return F.when(record.rlike(RESPELLED), F.regexp_replace(
+        record, NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')).otherwise(record)
+
+
+def _is_number_text(text: Column) -> Column:
+    return F.coalesce(F.startswith(text, F.lit(NUMBER_MARK)), F.lit(False))
+
+
+def _without_marks(json_text: Column) -> Column:
+    """JSON text with marked strings as the numbers they were."""
+    return F.when(F.contains(json_text, F.lit(NUMBER_MARK)), F.regexp_replace(
+        json_text, f'"{NUMBER_MARK}([^"]*)"', "$1")).otherwise(json_text)
+
 
 def _no_entries() -> Column:
     # An array holding one NULL entry; NULL entries are removed at the end.
@@ -103,29 +136,33 @@ def conform_node(v: Column, dtype: DataType, path: Column) -> Column:
                          F.coalesce(F.flatten(F.transform(res, lambda c: c["r"])), _no_entries()))))
         return _let(v, array_node)
 
-    def scalar_node(pair: Column) -> Column:
-        x, kind = pair["x"], pair["kind"]
+    def scalar_node(node: Column) -> Column:
+        x, kind, text = node["x"], node["kind"], node["text"]
         is_number = kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
         if isinstance(dtype, StringType):
-            typed = (F.when(kind == "STRING", F.variant_get(x, "$", "string"))
+            typed = (F.when(_is_number_text(text), F.substring(text, len(NUMBER_MARK) + 1, 2**31 - 1))
+                     .when(kind == "STRING", text)
                      .when(is_number | (kind == "BOOLEAN"), F.to_json(x)))
             misfit = kind.startswith("OBJECT") | kind.startswith("ARRAY")
         elif isinstance(dtype, BooleanType):
             typed = F.when(kind == "BOOLEAN", F.variant_get(x, "$", "boolean"))
             misfit = (kind != "BOOLEAN") & (kind != "VOID")
-        elif isinstance(dtype, DoubleType):
-            typed = F.when(is_number, F.variant_get(x, "$", "double"))
-            misfit = ~is_number & (kind != "VOID")
-        elif isinstance(dtype, LongType):
-            typed = F.when(kind == "BIGINT", F.variant_get(x, "$", "bigint"))
-            misfit = (kind != "BIGINT") & (kind != "VOID")
+        elif isinstance(dtype, (DoubleType, LongType)):
+            fits = is_number if isinstance(dtype, DoubleType) else kind == "BIGINT"
+            number = F.substring(text, len(NUMBER_MARK) + 1, 2**31 - 1).try_cast(dtype)
+            typed = F.when(fits, F.variant_get(x, "$", dtype.simpleString())).when(_is_number_text(text), number)
+            misfit = ~fits & (kind != "VOID") & ~(_is_number_text(text) & number.isNotNull())
         else:
             raise TypeError(f"unsupported declared type {dtype}")
         misfit = x.isNotNull() & misfit
         return _node(typed, F.array(F.when(misfit, _entry(path, x))))
 
-    return _let(v, lambda x: _let(F.struct(x.alias("x"), F.schema_of_variant(x).alias("kind")),
-                                  scalar_node))
+    def kind_and_text(x: Column) -> Column:
+        kind = F.schema_of_variant(x)
+        return F.struct(x.alias("x"), kind.alias("kind"),
+                        F.when(kind == "STRING", F.variant_get(x, "$", "string")).alias("text"))
+
+    return _let(v, lambda x: _let(kind_and_text(x), scalar_node))
 
 
 def _object_node(obj: Column, schema: StructType, path: Column | None,
@@ -186,10 +223,13 @@ def conform_record_columns(df: DataFrame, obj_col: str, record_col: str, schema:
                                                       for i in range(len(schema.fields))]
     rescued = F.when(obj.isNull(),
                      F.to_json(F.create_map(F.lit("$"), F.col(record_col)))) \
-        .otherwise(rescued_json(F.concat(*parts)))
+        .otherwise(_without_marks(rescued_json(F.concat(*parts))))
     return staged, columns, rescued
 
 
 def parse_object(record: Column) -> Column:
-    """``map<string,variant>`` of a JSON object text; NULL for anything else."""
-    return _as_object(F.try_parse_json(record))
+    """``map<string,variant>`` of a JSON object text; NULL for anything else.
+
+    Its numbers may be marked texts, which ``conform_node`` understands.
+    """
+    return _as_object(F.try_parse_json(with_number_text(record)))
