@@ -65,5 +65,7 @@ def test_landing_files_round_trip(spark):
     landed = read_landing(spark, root, "Patient").collect()
     assert sorted((r.position, json.loads(r.record)["id"]) for r in landed) == [(0, "a"), (1, "b")]
     assert all("/Patient/date=2024-03-01/" in r.file_path for r in landed)
-    write_landing_pages(pages, root)
+    write_landing_pages(pages, root)  # the same run again adds nothing
+    assert read_landing(spark, root, "Patient").count() == 2
+    write_landing_pages(pages.withColumn("run_id", F.lit(10)), root)
     assert len({r.file_path for r in read_landing(spark, root, "Patient").collect()}) == 2

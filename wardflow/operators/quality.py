@@ -226,13 +226,44 @@ def _kind_name(node) -> str:
     return _scalar_kind(body)
 
 
+def schema_node(schema_text: str):
+    """A merged variant schema as nested ``(tag, body)`` pairs."""
+    return _parse_type(schema_text.strip())[0]
+
+
+def merge_nodes(a, b):
+    """The schema of all records behind two schemas; None stands for no records."""
+    if a is None or list(a) == ["scalar", "VOID"]:
+        return b
+    if b is None or list(b) == ["scalar", "VOID"]:
+        return a
+    if a[0] == b[0] == "object":
+        fields = dict(a[1])
+        for name, node in b[1]:
+            fields[name] = merge_nodes(fields.get(name), node)
+        return "object", list(fields.items())
+    if a[0] == b[0] == "array":
+        return "array", merge_nodes(a[1], b[1])
+    if a[0] == b[0] == "scalar" and "VARIANT" not in (a[1], b[1]):
+        kinds = {_scalar_kind(a[1]), _scalar_kind(b[1])}
+        if len(kinds) == 1:
+            return a
+        if kinds == {"bigint", "double"}:
+            return "scalar", "DOUBLE"
+    return "scalar", "VARIANT"
+
+
 def schema_paths(schema_text: str) -> list[tuple[str, str]]:
-    """Flatten a merged variant schema into ``(path, data_type)`` rows.
+    """Flatten a merged variant schema into ``(path, data_type)`` rows."""
+    return node_paths(schema_node(schema_text))
+
+
+def node_paths(root) -> list[tuple[str, str]]:
+    """The ``(path, data_type)`` rows of a parsed schema; none for None.
 
     Arrays add ``[]`` after their name for element paths; conflicts are already
-    merged to VARIANT by Spark and show as ``string`` with no deeper paths.
+    merged to VARIANT and show as ``string`` with no deeper paths.
     """
-    root, _ = _parse_type(schema_text.strip())
     rows: list[tuple[str, str]] = []
 
     def walk(node, path: str) -> None:
@@ -245,7 +276,7 @@ def schema_paths(schema_text: str) -> list[tuple[str, str]]:
         elif tag == "array":
             walk(body, path + "[]")
 
-    if root[0] == "object":
+    if root and root[0] == "object":
         walk(root, "")
     return rows
 

@@ -48,14 +48,30 @@ class Warehouse:
     def overwrite(self, df: DataFrame, table: str, comment: str | None = None,
                   properties: dict[str, str] | None = None,
                   partition_by: list[str] | None = None) -> DataFrame:
-        """Replace a table's contents and return it as read back."""
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(table))
+        """Replace a table's contents and return it as read back.
+
+        The rows go to a new folder, and the table is switched to it once it is complete. A stop
+        before leaves the table as it was, and readers that began earlier finish on the old folder.
+        Only a change of columns, which the catalog cannot switch, replaces the table's entry.
+        """
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(f"{self.database}.{table}")
+            (df.write.mode("overwrite").format("parquet").option("path", self.path(table))
+             .partitionBy(*partition_by).saveAsTable(f"{self.database}.{table}"))
+        else:
+            folder = f"{self.path(table)}/{uuid.uuid4().hex}"
+            df.write.parquet(folder)
+            self._switch(table, folder)
         self._describe(table, comment, properties)
         return self.read(table)
 
+    def _switch(self, table: str, folder: str) -> None:
+        columns = self.spark.read.parquet(folder).schema.simpleString()
+        if self.exists(table) and self.read(table).schema.simpleString() == columns:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{_quote(folder)}'")
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.catalog.createTable(f"{self.database}.{table}", path=folder, source="parquet")
+
     def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str],
                            comment: str | None = None,
                            properties: dict[str, str] | None = None) -> None:
