@@ -20,10 +20,17 @@ A VARIANT keeps the value of a number but not its spelling: ``1.50`` would come
 ``1.5``, and a 50-digit integer as a double. Records with such numbers are therefore parsed
 with each number as a text behind a mark (``with_number_text``), which is taken off where the
 value is used or rescued.
+
+The expressions are written as SQL text: a schema needs thousands of them, and handing them to
+Spark one by one takes longer than evaluating them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -36,9 +43,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-ENTRY_DDL = "struct<k:string,v:variant>"
-# Kinds schema_of_variant reports for JSON numbers.
-_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+# An array holding one NULL entry; NULL entries are removed at the end.
+NO_ENTRIES = "array(cast(NULL AS struct<k:string,v:variant>))"
 
 # Two private characters in front of a number that is kept as text.
 NUMBER_MARK = "\ue000\ue001"
@@ -59,149 +65,121 @@ def with_number_text(record: Column) -> Column:
         record, NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')).otherwise(record)
 
 
-def _is_number_text(text: Column) -> Column:
-    return F.coalesce(F.startswith(text, F.lit(NUMBER_MARK)), F.lit(False))
-
-
-def _without_marks(json_text: Column) -> Column:
-    """JSON text with marked strings as the numbers they were."""
-    return F.when(F.contains(json_text, F.lit(NUMBER_MARK)), F.regexp_replace(
-        json_text, f'"{NUMBER_MARK}([^"]*)"', "$1")).otherwise(json_text)
-
-
-def _no_entries() -> Column:
-    # An array holding one NULL entry; NULL entries are removed at the end.
-    return F.array(F.lit(None).cast(ENTRY_DDL))
-
-
-def _entry(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("k"), value.alias("v"))
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a lambda over columns).
-
-    Higher-order functions are evaluated without common-subexpression
-    elimination, so binding a value that the body uses several times keeps the
-    cost of conforming a record linear in its size.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def _child_path(parent: Column | None, name: str) -> Column:
-    if parent is None:
-        return F.lit(name)
-    return F.concat(parent, F.lit("." + name))
-
-
-def _is_null(v: Column) -> Column:
-    return v.isNull() | F.is_variant_null(v)
-
-
-def _as_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>")
-
-
-def _node(typed: Column, entries: Column) -> Column:
-    return F.struct(typed.alias("t"), entries.alias("r"))
-
-
-def _unknown_entries(obj: Column, schema: StructType, path: Column | None) -> Column:
-    known = F.array(*[F.lit(f.name) for f in schema.fields])
-    unknown = F.transform(
-        F.filter(F.map_entries(obj), lambda e: ~F.array_contains(known, e["key"])),
-        lambda e: _entry(F.concat(path, F.lit("."), e["key"]) if path is not None else e["key"],
-                         e["value"]))
-    return F.coalesce(unknown, _no_entries())
-
-
-def conform_node(v: Column, dtype: DataType, path: Column) -> Column:
-    """Conform one VARIANT value to ``dtype``.
-
-    Returns ``struct<t: dtype, r: array<struct<k, v>>>``: the typed value and the
-    rescued entries (which may hold NULL elements).
-    """
-    if isinstance(dtype, StructType):
-        return _let(v, lambda x: _let(_as_object(x), lambda obj: _object_node(
-            obj, dtype, path, misfit=~_is_null(x) & obj.isNull(), original=x)))
-    if isinstance(dtype, ArrayType):
-        def array_node(x: Column) -> Column:
-            arr = F.try_variant_get(x, "$", "array<variant>")
-            children = F.transform(arr, lambda e, i: conform_node(
-                e, dtype.elementType, F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))))
-            misfit = ~_is_null(x) & arr.isNull()
-            return _let(children, lambda res: _node(
-                F.transform(res, lambda c: c["t"]),
-                F.concat(F.array(F.when(misfit, _entry(path, x))),
-                         F.coalesce(F.flatten(F.transform(res, lambda c: c["r"])), _no_entries()))))
-        return _let(v, array_node)
-
-    def scalar_node(node: Column) -> Column:
-        x, kind, text = node["x"], node["kind"], node["text"]
-        is_number = kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+class _Walk:
+    """Writes the expressions of one schema; every lambda gets a variable name of its own."""
+
+    def __init__(self):
+        self._numbers = count()
+
+    def let(self, value: str, body: Callable[[str], str]) -> str:
+        """Evaluate ``value`` once and pass it to ``body``.
+
+        Higher-order functions are evaluated without common-subexpression
+        elimination, so binding a value that the body uses several times keeps the
+        cost of conforming a record linear in its size.
+        """
+        x = f"x{next(self._numbers)}"
+        return f"get(transform(array({value}), {x} -> {body(x)}), 0)"
+
+    def unknown(self, obj: str, schema: StructType, path: str | None) -> str:
+        """Entries of the fields of ``obj`` that the schema does not know."""
+        known = ", ".join(_quoted(f.name) for f in schema.fields)
+        key = "e.key" if path is None else f"concat({path}, '.', e.key)"
+        return (f"coalesce(transform(filter(map_entries({obj}), e -> NOT array_contains(array({known}), e.key)), "
+                f"e -> struct({key} AS k, e.value AS v)), {NO_ENTRIES})")
+
+    def node(self, value: str, dtype: DataType, path: str) -> str:
+        """``struct<t, r>`` of a VARIANT: the value as ``dtype``, and the entries rescued from it."""
+        if isinstance(dtype, StructType):
+            return self.let(value, lambda x: self.let(
+                f"try_variant_get({x}, '$', 'map<string,variant>')", lambda obj: self._object(x, obj, dtype, path)))
+        if isinstance(dtype, ArrayType):
+            return self.let(value, lambda x: self._array(x, dtype, path))
+        kind = "schema_of_variant({0})"
+        bound = (f"struct({{0}} AS x, {kind} AS kind, "
+                 f"CASE WHEN {kind} = 'STRING' THEN variant_get({{0}}, '$', 'string') END AS text)")
+        return self.let(value, lambda x: self.let(bound.format(x), lambda n: self._scalar(n, dtype, path)))
+
+    def _object(self, x: str, obj: str, schema: StructType, path: str) -> str:
+        children = ", ".join(
+            f"{self.node(f'{obj}[{_quoted(f.name)}]', f.dataType, f'concat({path}, {_quoted("." + f.name)})')} "
+            f"AS `{f.name}`" for f in schema.fields)
+
+        def combine(c: str) -> str:
+            typed = ", ".join(f"{c}.`{f.name}`.t AS `{f.name}`" for f in schema.fields)
+            rescued = ", ".join(f"{c}.`{f.name}`.r" for f in schema.fields)
+            return (f"struct(CASE WHEN {obj} IS NOT NULL THEN struct({typed}) END AS t, "
+                    f"concat(array({self._misfit(x, f'{obj} IS NULL', path)}), "
+                    f"{self.unknown(obj, schema, path)}, {rescued}) AS r)")
+
+        return self.let(f"struct({children})", combine)
+
+    def _array(self, x: str, dtype: ArrayType, path: str) -> str:
+        elements, e, i = f"try_variant_get({x}, '$', 'array<variant>')", f"e{next(self._numbers)}", f"i{next(self._numbers)}"
+        child = self.node(e, dtype.elementType, f"concat({path}, '[', cast({i} AS string), ']')")
+        return self.let(f"transform({elements}, ({e}, {i}) -> {child})", lambda found: (
+            f"struct(transform({found}, c -> c.t) AS t, concat(array({self._misfit(x, f'{elements} IS NULL', path)}), "
+            f"coalesce(flatten(transform({found}, c -> c.r)), {NO_ENTRIES})) AS r)"))
+
+    def _misfit(self, x: str, wrong: str, path: str) -> str:
+        """An entry for a value other than null that is ``wrong``, else NULL."""
+        return (f"CASE WHEN {x} IS NOT NULL AND NOT is_variant_null({x}) AND {wrong} "
+                f"THEN struct({path} AS k, {x} AS v) END")
+
+    def _scalar(self, node: str, dtype: DataType, path: str) -> str:
+        x, kind, text = f"{node}.x", f"{node}.kind", f"{node}.text"
+        # Kinds that schema_of_variant reports for JSON numbers.
+        is_number = f"({kind} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') OR {kind} LIKE 'DECIMAL%')"
+        is_marked = f"coalesce(startswith({text}, '{NUMBER_MARK}'), false)"
+        number = f"substring({text}, {len(NUMBER_MARK) + 1})"
         if isinstance(dtype, StringType):
-            typed = (F.when(_is_number_text(text), F.substring(text, len(NUMBER_MARK) + 1, 2**31 - 1))
-                     .when(kind == "STRING", text)
-                     .when(is_number | (kind == "BOOLEAN"), F.to_json(x)))
-            misfit = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+            typed = (f"CASE WHEN {is_marked} THEN {number} WHEN {kind} = 'STRING' THEN {text} "
+                     f"WHEN {is_number} OR {kind} = 'BOOLEAN' THEN to_json({x}) END")
+            wrong = f"({kind} LIKE 'OBJECT%' OR {kind} LIKE 'ARRAY%')"
         elif isinstance(dtype, BooleanType):
-            typed = F.when(kind == "BOOLEAN", F.variant_get(x, "$", "boolean"))
-            misfit = (kind != "BOOLEAN") & (kind != "VOID")
+            typed = f"CASE WHEN {kind} = 'BOOLEAN' THEN variant_get({x}, '$', 'boolean') END"
+            wrong = f"{kind} != 'BOOLEAN'"
         elif isinstance(dtype, (DoubleType, LongType)):
-            fits = is_number if isinstance(dtype, DoubleType) else kind == "BIGINT"
-            number = F.substring(text, len(NUMBER_MARK) + 1, 2**31 - 1).try_cast(dtype)
-            typed = F.when(fits, F.variant_get(x, "$", dtype.simpleString())).when(_is_number_text(text), number)
-            misfit = ~fits & (kind != "VOID") & ~(_is_number_text(text) & number.isNotNull())
+            name = dtype.simpleString()
+            fits = is_number if isinstance(dtype, DoubleType) else f"{kind} = 'BIGINT'"
+            typed = (f"CASE WHEN {fits} THEN variant_get({x}, '$', '{name}') "
+                     f"WHEN {is_marked} THEN try_cast({number} AS {name}) END")
+            wrong = f"NOT {fits} AND NOT ({is_marked} AND try_cast({number} AS {name}) IS NOT NULL)"
         else:
             raise TypeError(f"unsupported declared type {dtype}")
-        misfit = x.isNotNull() & misfit
-        return _node(typed, F.array(F.when(misfit, _entry(path, x))))
-
-    def kind_and_text(x: Column) -> Column:
-        kind = F.schema_of_variant(x)
-        return F.struct(x.alias("x"), kind.alias("kind"),
-                        F.when(kind == "STRING", F.variant_get(x, "$", "string")).alias("text"))
+        return f"struct({typed} AS t, array({self._misfit(x, wrong, path)}) AS r)"
 
-    return _let(v, lambda x: _let(kind_and_text(x), scalar_node))
 
+@cache
+def _node_text(value: str, dtype: DataType, path: str) -> str:
+    return _Walk().node(value, dtype, _quoted(path))
 
-def _object_node(obj: Column, schema: StructType, path: Column | None,
-                 misfit: Column, original: Column) -> Column:
-    children = F.struct(*[conform_node(obj[f.name], f.dataType, _child_path(path, f.name)).alias(f.name)
-                          for f in schema.fields])
 
-    def combine(c: Column) -> Column:
-        typed = F.when(obj.isNotNull(), F.struct(*[c[f.name]["t"].alias(f.name) for f in schema.fields]))
-        entries = F.concat(F.array(F.when(misfit, _entry(path, original))),
-                           _unknown_entries(obj, schema, path),
-                           *[c[f.name]["r"] for f in schema.fields])
-        return _node(typed, entries)
+def conform_node(value: str, dtype: DataType, path: str) -> Column:
+    """Conform one VARIANT, named by a column or SQL expression, to ``dtype``.
 
-    return _let(children, combine)
-
-
-def rescued_json(entries: Column) -> Column:
-    """Sorted JSON object of the non-NULL entries, or NULL when there are none."""
-    kept = F.filter(entries, lambda e: e.isNotNull())
-    ordered = F.array_sort(kept, lambda a, b: F.when(a["k"] < b["k"], -1)
-                           .when(a["k"] > b["k"], 1).otherwise(0))
-    # A literal field name such as "a.b" can equal the path of a field b inside a. Their values
-    # then share the path as an array, in the order in which they were found.
-    paths = F.array_distinct(F.transform(ordered, lambda e: e["k"]))
-    shared = F.transform(paths, lambda path: _let(
-        F.filter(ordered, lambda e: e["k"] == path),
-        lambda own: F.concat(_json_key(path), F.when(F.size(own) == 1, F.to_json(F.get(own, 0)["v"]))
-                             .otherwise(F.concat(F.lit("["), F.array_join(F.transform(
-                                 own, lambda e: F.to_json(e["v"])), ","), F.lit("]"))))))
-    return F.when(F.size(kept) == 0, None).when(
-        F.size(paths) == F.size(kept), F.to_json(F.map_from_entries(ordered))).otherwise(
-        F.concat(F.lit("{"), F.array_join(shared, ","), F.lit("}")))
+    Returns ``struct<t: dtype, r: array<struct<k, v>>>``: the typed value and the
+    rescued entries (which may hold NULL elements), their paths beginning with ``path``.
+    """
+    return F.expr(_node_text(value, dtype, path))
 
 
-def _json_key(name: Column) -> Column:
-    """``"name":`` with the name escaped as JSON."""
-    pair = F.to_json(F.create_map(name, F.lit(0)))
-    return F.substring(pair, F.lit(2), F.length(pair) - 3)
+# Sorted JSON object of the non-NULL entries, or NULL when there are none. A literal field name such
+# as "a.b" can equal the path of a field b inside a. Their values then share the path as an array,
+# in the order in which they were found.
+RESCUED_JSON = f"""get(transform(array(array_sort(filter({{entries}}, e -> e IS NOT NULL),
+    (a, b) -> CASE WHEN a.k < b.k THEN -1 WHEN a.k > b.k THEN 1 ELSE 0 END)), entries -> CASE
+  WHEN size(entries) = 0 THEN NULL
+  WHEN size(array_distinct(transform(entries, e -> e.k))) = size(entries) THEN to_json(map_from_entries(entries))
+  ELSE concat('{{{{', array_join(transform(array_distinct(transform(entries, e -> e.k)), path -> concat(
+    substring(to_json(map(path, 0)), 2, length(to_json(map(path, 0))) - 3),
+    get(transform(array(transform(filter(entries, e -> e.k = path), e -> to_json(e.v))), own ->
+      CASE WHEN size(own) = 1 THEN own[0] ELSE concat('[', array_join(own, ','), ']') END), 0))), ','), '}}}}')
+  END), 0)"""
 
 
 def conform_record_columns(df: DataFrame, obj_col: str, record_col: str, schema: StructType
@@ -213,18 +191,15 @@ def conform_record_columns(df: DataFrame, obj_col: str, record_col: str, schema:
     is conformed in its own column of an intermediate projection, and the
     returned expressions only split those columns, so nothing runs twice.
     """
-    obj = F.col(obj_col)
-    staged = df.select("*", *[
-        conform_node(obj[f.name], f.dataType, F.lit(f.name)).alias(f"_n_{i}")
-        for i, f in enumerate(schema.fields)])
-    columns = [F.col(f"_n_{i}")["t"].cast(f.dataType).alias(f.name)
+    staged = df.select("*", *[conform_node(f"{obj_col}[{_quoted(f.name)}]", f.dataType, f.name).alias(f"_n_{i}")
+                              for i, f in enumerate(schema.fields)])
+    columns = [F.expr(f"cast(_n_{i}.t AS {f.dataType.simpleString()})").alias(f.name)
                for i, f in enumerate(schema.fields)]
-    parts = [_unknown_entries(obj, schema, None)] + [F.col(f"_n_{i}")["r"]
-                                                      for i in range(len(schema.fields))]
-    rescued = F.when(obj.isNull(),
-                     F.to_json(F.create_map(F.lit("$"), F.col(record_col)))) \
-        .otherwise(_without_marks(rescued_json(F.concat(*parts))))
-    return staged, columns, rescued
+    parts = [_Walk().unknown(obj_col, schema, None)] + [f"_n_{i}.r" for i in range(len(schema.fields))]
+    rescued = RESCUED_JSON.format(entries=f"concat({', '.join(parts)})")
+    return staged, columns, F.expr(f"""CASE WHEN {obj_col} IS NULL THEN to_json(map('$', {record_col}))
+        ELSE get(transform(array({rescued}), json -> CASE WHEN contains(json, '{NUMBER_MARK}')
+            THEN regexp_replace(json, '"{NUMBER_MARK}([^"]*)"', '$1') ELSE json END), 0) END""")
 
 
 def parse_object(record: Column) -> Column:
@@ -232,4 +207,4 @@ def parse_object(record: Column) -> Column:
 
     Its numbers may be marked texts, which ``conform_node`` understands.
     """
-    return _as_object(F.try_parse_json(with_number_text(record)))
+    return F.try_variant_get(F.try_parse_json(with_number_text(record)), "$", "map<string,variant>")
