@@ -86,7 +86,7 @@ def delivery_counts(raw_bronze: DataFrame, resource_type: str) -> DataFrame:
     per_version = (elements.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull())
                    .groupBy("date", "id", "updated_at")
                    .agg(F.count(F.lit(1)).alias("_rows"),
-                        F.countDistinct("record").alias("_texts")))
+                        F.countDistinct(F.md5("record")).alias("_texts")))
     versions = per_version.groupBy("date").agg(
         F.count(F.lit(1)).alias("versions"),
         (F.sum("_rows") - F.count(F.lit(1))).alias("repeated_deliveries"),
