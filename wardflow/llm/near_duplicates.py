@@ -33,6 +33,7 @@ SIMILARITY = 0.8
 MISSED = 0.001
 DEPTH = 3
 BUCKET = 200
+BLOCK = 1000
 SKETCH = 48
 SKETCH_MARGIN = 0.3  # more than five standard errors of a sketch's similarity
 BROADCAST_IDS = 500_000
@@ -110,7 +111,7 @@ def in_groups(compare: Callable[[pd.DataFrame], pd.DataFrame], columns: list[str
     return run
 
 
-def in_blocks(rows: DataFrame, group: str, size: Column, block_rows: int = BUCKET) -> DataFrame:
+def in_blocks(rows: DataFrame, group: str, size: Column, block_rows: int = BLOCK) -> DataFrame:
     """Deal the rows of each group so that every two blocks of it meet once.
 
     Adds ``_a`` and ``_b``, the pair of blocks, and ``_own``, the block of the row. Groups of
