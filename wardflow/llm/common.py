@@ -25,3 +25,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for NULL."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+
+
+def is_drawn(key: str, rows: int, sample: int) -> Column:
+    """Whether a row belongs to a sample of about ``sample`` of ``rows``, by a hash of its key.
+
+    40 bits decide, so some are drawn from tables of up to a trillion times the sample. Tables
+    with fewer rows than the sample are drawn whole.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(key), 24).cast("double")
+    return draw * F.lit(float(rows)) < F.lit(float(sample) * 2 ** 40)

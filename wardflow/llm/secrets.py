@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import saved
+from wardflow.llm.common import is_drawn, saved
 from wardflow.session import read_table
 
 
@@ -82,11 +82,10 @@ def train_models(documents: DataFrame, training_documents: int = TRAINING_DOCUME
     A character with few samples leans on how common each next character is overall, and half
     a count is added to these, so a model without samples is uniform.
     """
-    share = min(1.0, training_documents / max(1, documents.count()))
     text = F.col("text")
     secrets = F.concat(*[F.regexp_extract_all(text, F.lit(f.pattern), F.lit(f.group)) for f in FORMS])
     words = F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))
-    samples = (documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    samples = (documents.where(is_drawn("doc_id", documents.count(), training_documents))
                .select(F.explode(F.array(F.struct(F.lit(True).alias("random"), secrets.alias("strings")),
                                          F.struct(F.lit(False).alias("random"), words.alias("strings"))))
                        .alias("sample"))

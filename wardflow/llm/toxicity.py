@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import saved
+from wardflow.llm.common import is_drawn, saved
 from wardflow.session import read_table
 
 SAMPLE = 12_000
@@ -27,6 +27,7 @@ FOLDS = 5
 FEATURES = 2_000
 LEAST_TEXTS = 5
 LEAST_SIGMA = 5.0
+NEVER = -30.0  # odds of a category that no labelled text tells anything about
 STEM = 5
 LETTERS = regex.compile(r"\p{L}+")
 # Categories of the labels table, in the order of the chain.
@@ -112,13 +113,12 @@ def train_chain(documents: DataFrame, labels: DataFrame, categories: dict[str, s
     ``labels`` has ``doc_id``, once for each text, and what the conditions name.
     ``categories`` has an SQL condition for each. Features are what occurs in at least five
     texts and speaks for some category well beyond chance. A missing label counts as no.
-    Without labelled texts every probability is one half.
+    Without labelled texts nothing speaks against any text, and every probability is next to 0.
     """
     categories = categories or CATEGORIES
     names = list(categories)
-    share = min(1.0, sample / max(1, labels.count()))
     flags = [F.coalesce(F.expr(c), F.lit(False)).cast("int").alias(name) for name, c in categories.items()]
-    drawn = (labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = (labels.where(is_drawn("doc_id", labels.count(), sample))
              .select("doc_id", *flags).dropDuplicates(["doc_id"]))
     # The sample is bounded, so the texts need not move to be joined with it.
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
@@ -146,6 +146,10 @@ def train_chain(documents: DataFrame, labels: DataFrame, categories: dict[str, s
     cells = one.join(F.broadcast(numbered), "feature").select("doc_id", "at").toPandas()
     cells = cells.sort_values(["doc_id", "at"])
     row = np.searchsorted(rows["doc_id"].to_numpy(), cells["doc_id"].to_numpy())
+    if not n:
+        weights = np.zeros((len(names), len(features) + len(names)))
+        weights[:, -1] = NEVER
+        return Chain(names, features, weights)
     folds = np.arange(n) % FOLDS
     return Chain(names, features, fit_chain(row, cells["at"].to_numpy(), len(features), truth, folds))
 
