@@ -12,13 +12,17 @@ equal strings have equal anchors. Each text is thus cut into fragments, the stri
 same anchor. Anchors of a single text are dropped, equal fragments are merged, and what is
 left is transformed in small pieces that hold whole anchors.
 
+An anchor inside a common phrase may have ever new text around it. Fragments of such frequent
+anchors are cut finer, by the place of the anchor in the string, and get a longer anchor that
+covers most of the string. So they spread over many pieces.
+
 Copies of a whole text are settled by their digest before all this.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b, sha256
 
 import numpy as np
 import pandas as pd
@@ -34,7 +38,12 @@ LENGTH = 50
 GRAM = 16
 HEAD = 8
 PLACE_BITS = 30
+SLICE_BYTES = 1_000_000
+LONGEST_RUN = 5_040  # a multiple of most short periods, so that pieces of periodic text are equal
+FREQUENT = 10_000
+FINE = 5
 ANCHORS_PER_GROUP = 1_000_000
+ANCHORS_AT_ONCE = 2_000_000
 BYTES_PER_ANCHOR = 17
 PIECE_BYTES = 400_000
 MERGED_ROWS = 200_000
@@ -42,11 +51,8 @@ BROADCAST_BYTES = 64_000_000
 SEPARATOR = b"\xff"  # occurs in no UTF-8 text
 
 
-def text_fragments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, start and end of each fragment of a text; all its 50-byte strings lie in one."""
-    none = np.zeros(0, np.int64)
-    if len(data) < LENGTH:
-        return none.astype(np.uint64), none, none
+def window_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For each 50-byte string of a text its anchor, and where in the text the anchor starts."""
     grams = np.frombuffer(data, np.uint8).astype(np.uint64)
     for width in (1, 2, 4):
         grams = grams[:-width] | grams[width:] << np.uint64(8 * width)
@@ -60,19 +66,60 @@ def text_fragments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         width *= 2
     if width < window:
         least = np.minimum(least[:width - window], least[window - width:])
-    anchors = grams[(least & place).astype(np.int64)]
-    starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-    ends = np.append(starts[1:], len(anchors)) + LENGTH - 1
-    return anchors[starts], starts, ends
+    places = (least & place).astype(np.int64)
+    return grams[places], places
+
+
+def text_fragments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, start and end of each fragment of a text; all its 50-byte strings lie in one.
+
+    Long texts are worked through in slices, and long fragments, which only periodic text has,
+    are cut into several.
+    """
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for at in range(0, len(data) - LENGTH + 1, SLICE_BYTES):
+        anchors, _ = window_anchors(data[at:at + SLICE_BYTES + LENGTH - 1])
+        starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+        sizes = np.diff(np.append(starts, len(anchors)))
+        if sizes.max() > LONGEST_RUN:
+            starts = np.concatenate([np.arange(start, start + size, LONGEST_RUN)
+                                     for start, size in zip(starts.tolist(), sizes.tolist())])
+        ends = np.append(starts[1:], len(anchors)) + LENGTH - 1
+        found.append((anchors[starts], at + starts, at + ends))
+    anchors, starts, ends = (np.concatenate(parts) for parts in zip(*found))
+    return anchors, starts, ends
+
+
+def fine_fragments(fragment: bytes) -> list[tuple[int, int, int]]:
+    """Cut a fragment finer: longer anchor, start and end of each part.
+
+    Strings of a part have the first anchor at nearly the same place, so they share all but a
+    few bytes at either end. A hash of what they share is their new anchor. Both follow from
+    the string alone, so equal strings still meet.
+    """
+    _, places = window_anchors(fragment)
+    before = places - np.arange(len(places))
+    part = places * LENGTH + before // FINE
+    starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+    ends = np.append(starts[1:], len(part)) + LENGTH - 1
+    rows = []
+    for start, end in zip(starts.tolist(), ends.tolist()):
+        place, least = int(places[start]), int(before[start]) // FINE * FINE
+        shared = fragment[place - least:place - least + LENGTH - FINE + 1]
+        digest = blake2b(shared, digest_size=8, salt=bytes([least])).digest()
+        rows.append((int.from_bytes(digest, "little", signed=True), start, end))
+    return rows
 
 
 def anchor_groups(documents: DataFrame, groups: int) -> DataFrame:
     """The anchors of all texts, packed by group: many texts to a row.
 
-    ``documents`` has ``key``, which equal texts share, and ``text``.
+    ``documents`` has ``key``, which equal texts share, and ``text``. Copies that lie close
+    together are looked at once.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch.drop_duplicates("key")
             anchors = [np.unique(text_fragments((t or "").encode())[0]) for t in batch["text"]]
             owner = np.repeat(batch["key"].to_numpy(np.int64), [len(a) for a in anchors])
             anchors = np.concatenate([*anchors, np.zeros(0, np.uint64)])
@@ -95,25 +142,87 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.diff(np.append(starts, len(values))).astype(np.uint32)
 
 
-def _shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each text the anchors that other texts have too, by their lower halves.
+def _unpacked(rows: pd.DataFrame, anchor_type: type) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors of packed rows, and the key of each."""
+    return (np.frombuffer(b"".join(rows["anchors"]), anchor_type),
+            np.repeat(np.frombuffer(b"".join(rows["keys"]), np.int64),
+                      np.frombuffer(b"".join(rows["counts"]), np.uint32)))
+
+
+class _Met:
+    """The different anchors of a group so far: one text of each, and whether others have it too."""
+
+    def __init__(self):
+        self.anchors, self.keys = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.shared = np.zeros(0, bool)
 
-    Half a hash tells the anchors of one text apart well enough: a mistake only adds a
-    fragment to look at.
+    def add(self, anchors: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in more anchors; returns those now known to be shared, with their texts."""
+        anchors, keys = np.concatenate([self.anchors, anchors]), np.concatenate([self.keys, keys])
+        told = np.concatenate([self.shared, np.zeros(len(anchors) - len(self.shared), bool)])
+        order = np.argsort(anchors, kind="stable")
+        anchors, keys, told = anchors[order], keys[order], told[order]
+        starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+        least = np.minimum.reduceat(keys, starts)
+        shared = (least != np.maximum.reduceat(keys, starts)) | np.logical_or.reduceat(told, starts)
+        new = np.repeat(shared, np.diff(np.append(starts, len(anchors)))) & ~told
+        self.anchors, self.keys, self.shared = anchors[starts], least, shared
+        return anchors[new], keys[new]
+
+
+def _packed_by_text(anchors: list[np.ndarray], keys: list[np.ndarray], buckets: int) -> pd.DataFrame:
+    """Anchors and their texts, by the bucket of the text: many texts to a row.
+
+    Anchors keep their lower halves only. These tell the anchors of one text apart well enough:
+    a mistake only adds a fragment to look at.
+    """
+    anchors, keys = np.concatenate(anchors), np.concatenate(keys)
+    bucket = (keys.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
+    order = np.lexsort((keys, bucket))
+    anchors, keys = anchors[order].astype(np.uint32), keys[order]
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    rows = []
+    for b in np.flatnonzero(np.diff(cuts)).tolist():
+        owners, counts = _runs(keys[cuts[b]:cuts[b + 1]])
+        rows.append((b, anchors[cuts[b]:cuts[b + 1]].tobytes(), owners.tobytes(), counts.tobytes()))
+    return pd.DataFrame(rows, columns=["bucket", "anchors", "keys", "counts"])
+
+
+def shared_anchors(packed: DataFrame, buckets: int) -> DataFrame:
+    """``key, shared``: for each text the anchors that other texts have too.
+
+    ``packed`` comes from ``anchor_groups``. A group is read in portions, and only its different
+    anchors are kept in memory, however many texts have them.
     """
-    anchors = np.frombuffer(b"".join(rows["anchors"]), np.uint64)
-    keys = np.repeat(np.frombuffer(b"".join(rows["keys"]), np.int64),
-                     np.frombuffer(b"".join(rows["counts"]), np.uint32))
-    order = np.argsort(anchors, kind="stable")
-    anchors, keys = anchors[order], keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-    several = np.minimum.reduceat(keys, starts) != np.maximum.reduceat(keys, starts)
-    shared = np.repeat(several, np.diff(np.append(starts, len(anchors))))
-    anchors, keys = anchors[shared], keys[shared]
-    order = np.argsort(keys, kind="stable")
-    owners, counts = _runs(keys[order]) if len(keys) else (keys, np.zeros(0, np.uint32))
-    own = np.split(anchors[order], np.cumsum(counts)[:-1]) if len(owners) else []
-    return pd.DataFrame({"key": owners, "shared": [a.astype(np.uint32).tobytes() for a in own]})
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, met, anchors, keys = None, _Met(), [], []
+        for batch in batches:
+            sizes = np.cumsum(batch["anchors"].map(len)) // (8 * ANCHORS_AT_ONCE)
+            for (own, _), rows in batch.groupby(["group", sizes.rename("portion")]):
+                if own != group:
+                    group, met = own, _Met()
+                found = met.add(*_unpacked(rows, np.uint64))
+                anchors.append(found[0])
+                keys.append(found[1])
+                if sum(map(len, keys)) >= ANCHORS_AT_ONCE:
+                    yield _packed_by_text(anchors, keys, buckets)
+                    anchors, keys = [], []
+        if keys:
+            yield _packed_by_text(anchors, keys, buckets)
+
+    def by_text(rows: pd.DataFrame) -> pd.DataFrame:
+        anchors, keys = _unpacked(rows, np.uint32)
+        order = np.argsort(keys, kind="stable")
+        owners, counts = _runs(keys[order])
+        ends = np.cumsum(counts, dtype=np.int64) * anchors.itemsize
+        data = anchors[order].tobytes()
+        return pd.DataFrame({"key": owners, "shared": [
+            data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]})
+
+    return (packed.repartition("group").sortWithinPartitions("group")
+            .mapInPandas(meet, "bucket int, anchors binary, keys binary, counts binary")
+            .repartition("bucket").sortWithinPartitions("bucket")
+            .mapInPandas(in_groups(by_text, ["bucket"]), "key long, shared binary"))
 
 
 def _cut_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,6 +241,24 @@ def _cut_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["anchor", "fragment", "doc_id", "start"])
 
 
+def _cut_finely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = [(anchor, fragment[start:end], doc_id, at + start)
+                for fragment, doc_id, at in zip(batch["fragment"], batch["doc_id"], batch["start"])
+                for anchor, start, end in fine_fragments(fragment)]
+        yield pd.DataFrame(rows, columns=["anchor", "fragment", "doc_id", "start"])
+
+
+def spread_fragments(fragments: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """Cut the fragments finer whose anchor more than ``frequent`` fragments have."""
+    counts = fragments.groupBy("anchor").count().where(F.col("count") > frequent)
+    anchors = saved(counts.select("anchor"), "frequent_anchors")
+    fine = fragments.join(anchors, "anchor", "left_semi").select("fragment", "doc_id", "start").mapInPandas(
+        _cut_finely, "anchor long, fragment binary, doc_id long, start int")
+    fine = saved(fine.withColumn("digest", F.xxhash64("fragment")), "fine_fragments")
+    return fragments.join(anchors, "anchor", "left_anti").unionByName(fine)
+
+
 def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts of all suffixes, in the order of at least their first ``LENGTH`` bytes.
 
@@ -292,7 +419,7 @@ def _beside(texts: DataFrame, table: DataFrame, bytes_: int | None, how: str) ->
     return texts.join(F.broadcast(table) if small else table, "doc_id", how)
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
+def repeated_spans(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, copy, spans``: what earlier documents hold already, for those concerned.
 
     ``copy`` tells that the whole text is that of an earlier document. Otherwise ``spans``
@@ -306,15 +433,13 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
               .select("doc_id", F.lit(True).alias("copy")))
     total = texts.agg(F.sum("bytes")).first()[0] or 0
     groups = total // (ANCHORS_PER_GROUP * BYTES_PER_ANCHOR) + 1
-    packed = anchor_groups(keyed, groups).repartition("group").sortWithinPartitions("group")
-    shared = packed.mapInPandas(in_groups(_shared_anchors, ["group"]), "key long, shared binary")
-    together = F.aggregate(F.collect_list("shared"), F.lit(b""), lambda a, b: F.concat(a, b))
-    shared = saved(shared.groupBy("key").agg(together.alias("shared")).join(firsts, "key")
+    shared = saved(shared_anchors(anchor_groups(keyed, groups), groups).join(firsts, "key")
                    .select(F.col("first").alias("doc_id"), "shared"), "shared_anchors")
     size = shared.agg(F.sum(F.octet_length("shared"))).first()[0]
     fragments = saved(_beside(documents.select("doc_id", "text"), shared, size, "inner").mapInPandas(
         _cut_fragments, "anchor long, fragment binary, doc_id long, start int")
         .withColumn("digest", F.xxhash64("fragment")), "fragments")
+    fragments = spread_fragments(fragments, frequent)
 
     distinct = (fragments.select("anchor", "digest", "fragment", "doc_id").mapInPandas(
         _merge_before_shuffle, "anchor long, digest long, fragment binary, first long, last long")
@@ -330,13 +455,13 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         "repeated_spans")
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row with ``doc_id, text``.
 
     All strings are judged on the texts as given. NULL texts count as empty, and texts below
     50 bytes keep everything. Ids have to be unique.
     """
-    spans = repeated_spans(documents)
+    spans = repeated_spans(documents, frequent)
     size = spans.agg(F.sum(F.octet_length("spans"))).first()[0]
     return _beside(documents.select("doc_id", "text"), spans, size, "left").mapInPandas(
         _cut_texts, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
