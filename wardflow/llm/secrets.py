@@ -43,6 +43,7 @@ STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_]{8,}(?![A-Za-z0-9+/_=-])"
 SPANS = "array<struct<start: int, rank: int, end: int, score: double>>"
 TRAINING_DOCUMENTS = 20_000
+BLOCK_MATCHES = 256
 LEANING = 10.0  # pairs from the whole model that each character's own are mixed with
 LEAST_SCORE = 12.0  # natural log of how much better the model of random strings explains it
 
@@ -51,7 +52,9 @@ def find_spans(text: Column, pattern: str, rank: int, group: int = 0, least: int
                score=None) -> Column:
     """All matches as ``start, rank, end, score``, in code points; the end is exclusive.
 
-    Positions are the summed lengths of the matches and of the pieces between them.
+    Positions are the summed lengths of the matches and of the pieces between them. They are
+    summed in blocks of matches first, since adding to a list copies it: texts with very many
+    matches would take time by the square of their number.
     """
     matches = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
@@ -69,8 +72,20 @@ def find_spans(text: Column, pattern: str, rank: int, group: int = 0, least: int
         return F.struct(end.alias("at"), F.when(fits, F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).alias("spans"))
 
-    found = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), step,
-                        lambda done: done["spans"])
+    def add_block(done: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + done["at"]).alias("start"), s["rank"].alias("rank"),
+            (s["end"] + done["at"]).alias("end"), s["score"].alias("score")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["spans"], moved).alias("spans"))
+
+    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    def in_blocks(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK_MATCHES))
+        blocks = F.transform(firsts, lambda i: F.aggregate(F.slice(parts, i, BLOCK_MATCHES), begin, step))
+        return F.aggregate(blocks, begin, add_block, lambda done: done["spans"])
+
+    # A list of one element gives the matches a name, so that they are searched for once.
+    found = F.get(F.transform(F.array(matches), in_blocks), 0)
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
