@@ -174,19 +174,41 @@ def written(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every span, or run of overlapping spans, replaced by the mask."""
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        fresh = span["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(done["out"], F.array(F.concat(gap, F.lit(mask)))))
-                        .otherwise(done["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        F.array_sort(spans), start, step,
-        lambda done: F.concat(F.array_join(done["out"], ""),
-                              F.substring(text, done["at"] + 1, F.length(text)))))
+    """The text with every span, or run of overlapping spans, replaced by the mask.
+
+    Spans are worked through in blocks, each on its own piece of the text: to find a place in a
+    text, and to add to a list, takes time by the length of either.
+    """
+    def replace_in(piece: Column, done: Column, block: Column) -> Column:
+        def step(inner: Column, span: Column) -> Column:
+            gap = F.substring(piece, inner["at"] - done["at"] + 1, span["start"] - inner["at"])
+            fresh = span["start"] >= inner["at"]
+            return F.struct(F.greatest(inner["at"], span["end"]).alias("at"),
+                            F.when(fresh, F.concat(inner["out"], F.array(F.concat(gap, F.lit(mask)))))
+                            .otherwise(inner["out"]).alias("out"))
+
+        return F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("out")), step)
+
+    def add_block(done: Column, block: Column) -> Column:
+        end = F.array_max(F.transform(block, lambda s: s["end"]))
+        piece = F.substring(text, done["at"] + 1, end - done["at"])
+        # Lists of one element give the piece and its result a name, so that each is made once.
+        made = F.transform(F.array(piece), lambda p: replace_in(p, done, block))
+        return F.get(F.transform(made, lambda m: F.struct(
+            m["at"].alias("at"),
+            F.concat(done["out"], F.array(F.array_join(m["out"], ""))).alias("out"))), 0)
+
+    def in_blocks(ordered: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(ordered), F.lit(BLOCK_MATCHES))
+        return F.aggregate(
+            F.transform(firsts, lambda i: F.slice(ordered, i, BLOCK_MATCHES)),
+            F.struct(F.lit(0).alias("at"), none.alias("out")), add_block,
+            lambda done: F.concat(F.array_join(done["out"], ""),
+                                  F.substring(text, done["at"] + 1, F.length(text))))
+
+    none = F.array().cast("array<string>")
+    return F.when(F.size(spans) == 0, text).otherwise(
+        F.get(F.transform(F.array(F.array_sort(spans)), in_blocks), 0))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
