@@ -2,6 +2,9 @@ import datetime as dt
 import json
 
 from wardflow.plans import core, refresh
+from wardflow.resources import SPECS
+from wardflow.session import new_run_dir
+from wardflow.sources.releases import Releases
 from wardflow.sources.tables import Warehouse
 
 NOON = dt.datetime(2024, 3, 1, 12)
@@ -21,7 +24,7 @@ def observation(key, text, updated="2024-03-01T08:00:00Z"):
             "subject": {"reference": "Patient/p1"}, "valueString": text}
 
 
-def test_crawled_pages_reach_the_observation_report(spark, tmp_path):
+def test_crawled_pages_reach_the_observation_report(spark, tmp_path, monkeypatch):
     # Responses made up for the test. Both runs deliver o1 with one update time; the later wins,
     # and on equal times the greater response.
     patient = {"resourceType": "Patient", "id": "p1", "gender": "female", "birthDate": "1980-02-03",
@@ -48,6 +51,36 @@ def test_crawled_pages_reach_the_observation_report(spark, tmp_path):
         assert warehouse.read("bronze_observation").count() == 6
         assert warehouse.read("silver_condition").count() == 0
 
+    # A run that stops before every write, and is started again each time, leaves the same tables.
+    # Only the landing files lie elsewhere.
+    monkeypatch.setattr(refresh, "CLOCK_COLUMNS", (*refresh.CLOCK_COLUMNS, "_file_path"))
+    clean = Releases(spark, f"{tmp_path}/clean")
+    clean.publish({t: refresh.table_content(warehouse, t) for t in refresh.COMPARED_TABLES})
+    crashing = refresh.CrashingWarehouse(spark, f"{tmp_path}/crashing", "crashing")
+    refresh.run_through_crashes(spark, str(tmp_path), crashing, crawled_only=True)
+    assert {table for _, table in crashing.stops} >= set(refresh.COMPARED_TABLES)
+    # The rejects are written once for each type, and created before the first.
+    assert sum(table == "silver_rejects" for _, table in crashing.stops) == len(SPECS) + 1
+    compared = refresh.compare_tables(clean, crashing, "resumed").collect()
+    assert [r["table_name"] for r in compared if not r["identical"]] == []
+
+
+def test_a_failed_run_goes_on_where_it_failed(spark):
+    # Steps made up for the test.
+    root, calls = new_run_dir(spark, "progress"), []
+
+    def step(rows):
+        calls.append(rows)
+        return rows
+
+    first = refresh.Progress(spark, root)
+    assert first.once("a", lambda: step(3))["rows"] == 3
+    again = refresh.Progress(spark, root)
+    assert (again.once("a", lambda: step(4))["rows"], again.once("b", lambda: step(5))["rows"]) == (3, 5)
+    again.end()
+    assert refresh.Progress(spark, root).once("a", lambda: step(6))["rows"] == 6
+    assert calls == [3, 5, 6]
+
 
 def test_components_of_panel_observations(spark, tmp_path):
     # Records made up for the test.
