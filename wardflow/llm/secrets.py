@@ -215,7 +215,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = scan(documents, train_models(documents)).select("doc_id", "base_spans", "random_spans")
-    counts = [F.size(F.filter("base_spans", lambda s, r=rank: s["rank"] == r)).cast("long")
+    # A second parameter of the lambda, defaults included, would be the place in the list.
+    counts = [F.size(F.filter("base_spans", lambda s: s["rank"] == rank)).cast("long")
               .alias(f"n_{form.kind}") for rank, form in enumerate(FORMS)]
     return saved(found, "secrets").select(
         "doc_id", *counts, F.sha2(written(F.col("base_spans")), 256).alias("base_sha256"),
