@@ -25,7 +25,7 @@ HEAVY_HITTER_REPORT_SHARE = 0.0075
 
 def los_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of length of stay per class."""
-    stays = (current_versions(Layers(spark, data_dir).history(ENCOUNTER))
+    stays = (current_versions(Layers(spark, data_dir, rescued=False).history(ENCOUNTER))
              .withColumn("los", length_of_stay_days("admission_time", "discharge_time"))
              .where(F.col("los").isNotNull()))
     q = F.percentile_approx("los", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
@@ -37,7 +37,7 @@ def los_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of current numeric values per observation name."""
-    values = (current_versions(Layers(spark, data_dir).history(OBSERVATION))
+    values = (current_versions(Layers(spark, data_dir, rescued=False).history(OBSERVATION))
               .where(F.col("value_numeric").isNotNull()))
     q = F.percentile_approx("value_numeric", [0.25, 0.5, 0.75], PERCENTILE_ACCURACY)
     return (values.groupBy("observation_name")
@@ -64,7 +64,7 @@ def condition_heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFr
     name is reported when its estimate, never above the true count and at most
     0.25% of N below it, reaches 0.75% of N.
     """
-    versions = (Layers(spark, data_dir).history(CONDITION)
+    versions = (Layers(spark, data_dir, rescued=False).history(CONDITION)
                 .where(F.col("condition_name").isNotNull()))
     total = versions.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
     summary = merge_summaries(misra_gries_summary(versions, "condition_name", HEAVY_HITTER_COUNTERS),
@@ -81,7 +81,7 @@ def normalized(column: str):
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients grouped transitively by shared email or same name and birth date."""
-    return identity_clusters(Layers(spark, data_dir).current(PATIENT))
+    return identity_clusters(Layers(spark, data_dir, rescued=False).current(PATIENT))
 
 
 def identity_clusters(current_patients: DataFrame) -> DataFrame:

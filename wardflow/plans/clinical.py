@@ -49,7 +49,7 @@ def _stays(layers: Layers) -> DataFrame:
 
 def length_of_stay_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length-of-stay statistics per encounter class, one count per encounter."""
-    stays = _stays(Layers(spark, data_dir))
+    stays = _stays(Layers(spark, data_dir, rescued=False))
     stats = stays.groupBy("encounter_class").agg(
         F.count(F.lit(1)).alias("encounters"),
         F.count("los").alias("with_stay"),
@@ -73,7 +73,7 @@ def encounter_daily_census(spark: SparkSession, data_dir: str,
     day; a running sum over the days of the range gives the census, so the work
     is linear in encounters however long the stays are.
     """
-    encounters = current_versions(Layers(spark, data_dir).history(ENCOUNTER)) \
+    encounters = current_versions(Layers(spark, data_dir, rescued=False).history(ENCOUNTER)) \
         .where(F.col("admission_time").isNotNull())
     first, last = F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date")
     admit_day = F.to_date("admission_time")
@@ -138,7 +138,7 @@ def next_admissions(stays: DataFrame) -> DataFrame:
 
 def readmissions_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inpatient stays followed by another inpatient admission within 30 days."""
-    nexts = next_admissions(_inpatient_stays(Layers(spark, data_dir)))
+    nexts = next_admissions(_inpatient_stays(Layers(spark, data_dir, rescued=False)))
     gap = F.unix_micros("next_admission_time") - F.unix_micros("discharge_time")
     return (nexts.where(F.col("next_encounter_id").isNotNull() & (gap <= F.lit(30 * DAY_MICROS)))
             .select("encounter_id", "patient_id", "discharge_time", "next_encounter_id",
@@ -148,7 +148,7 @@ def readmissions_30d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's encounters grouped into episodes joined within 24 hours."""
-    encounters = (current_versions(Layers(spark, data_dir).history(ENCOUNTER))
+    encounters = (current_versions(Layers(spark, data_dir, rescued=False).history(ENCOUNTER))
                   .where(F.col("admission_time").isNotNull())
                   .withColumn("patient_id", _patient_key())
                   .where(F.col("patient_id").isNotNull()))
@@ -166,7 +166,7 @@ def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def practitioner_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters, patients, inpatient stays and admission span per practitioner."""
-    encounters = current_versions(Layers(spark, data_dir).history(ENCOUNTER))
+    encounters = current_versions(Layers(spark, data_dir, rescued=False).history(ENCOUNTER))
     return (encounters.withColumn("practitioner", _patient_key("practitioner_reference"))
             .where(F.col("practitioner").isNotNull())
             .groupBy("practitioner").agg(
@@ -179,7 +179,7 @@ def practitioner_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_admission_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current encounter with the patient's address as recorded at admission."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, rescued=False)
     encounters = current_versions(layers.history(ENCOUNTER)).select(
         "encounter_id", reference_id("patient_reference").alias("patient_id"), "admission_time")
     patients = layers.history(PATIENT)
@@ -195,7 +195,7 @@ def encounter_admission_address(spark: SparkSession, data_dir: str) -> DataFrame
 
 def condition_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients currently holding each active condition, and their share of all patients."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, rescued=False)
     patients = current_versions(layers.history(PATIENT)).select(
         F.col("patient_id").alias("_known"))
     conditions = (current_versions(layers.history(CONDITION))
@@ -221,7 +221,7 @@ def condition_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     set, so pairs are formed once per distinct set (weighted by its count)
     rather than once per encounter.
     """
-    conditions = (current_versions(Layers(spark, data_dir).history(CONDITION))
+    conditions = (current_versions(Layers(spark, data_dir, rescued=False).history(CONDITION))
                   .withColumn("_encounter", _patient_key("encounter_reference"))
                   .where(F.col("_encounter").isNotNull() & F.col("condition_name").isNotNull()))
     sets = (conditions.groupBy("_encounter")
@@ -243,7 +243,7 @@ def condition_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How conditions move between clinical statuses across consecutive versions."""
-    history = Layers(spark, data_dir).history(CONDITION)
+    history = Layers(spark, data_dir, rescued=False).history(CONDITION)
     ordered = Window.partitionBy("condition_id").orderBy(START)
     pairs = (history.withColumn("from_status", F.lag("clinical_status").over(ordered))
              .withColumn("_has_prev", F.lag(START).over(ordered).isNotNull())
@@ -272,7 +272,7 @@ def top_conditions_by_state(spark: SparkSession, data_dir: str, top: int = 5) ->
 
 def observation_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and distribution statistics of current numeric values per name."""
-    observations = current_versions(Layers(spark, data_dir).history(OBSERVATION))
+    observations = current_versions(Layers(spark, data_dir, rescued=False).history(OBSERVATION))
     return observations.groupBy("observation_name").agg(
         F.count(F.lit(1)).alias("observations"),
         F.count("value_numeric").alias("numeric_values"),
@@ -285,7 +285,7 @@ def observation_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def latest_vitals_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's most recent numeric value per observation name."""
-    observations = (current_versions(Layers(spark, data_dir).history(OBSERVATION))
+    observations = (current_versions(Layers(spark, data_dir, rescued=False).history(OBSERVATION))
                     .where(F.col("value_numeric").isNotNull()
                            & F.col("effective_timestamp").isNotNull()
                            & F.col("observation_name").isNotNull()
@@ -305,7 +305,7 @@ def latest_vitals_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_outliers(spark: SparkSession, data_dir: str, min_values: int = 20,
                          threshold: float = 5.0) -> DataFrame:
     """Current numeric observations far from their name's median, by robust z-score."""
-    values = (current_versions(Layers(spark, data_dir).history(OBSERVATION))
+    values = (current_versions(Layers(spark, data_dir, rescued=False).history(OBSERVATION))
               .where(F.col("value_numeric").isNotNull() & F.col("observation_name").isNotNull())
               .select("observation_id", "observation_name", "value_numeric"))
     sizes = values.groupBy("observation_name").agg(F.count(F.lit(1)).alias("_n")) \
@@ -323,7 +323,7 @@ def observation_outliers(spark: SparkSession, data_dir: str, min_values: int = 2
 
 def observation_value_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations whose numeric value or status changed after first recorded."""
-    history = Layers(spark, data_dir).history(OBSERVATION)
+    history = Layers(spark, data_dir, rescued=False).history(OBSERVATION)
     version = F.struct(START, "value_numeric", "status", "observation_name")
     grouped = history.groupBy("observation_id").agg(
         F.count(F.lit(1)).alias("versions"),
@@ -344,7 +344,7 @@ def observation_value_amendments(spark: SparkSession, data_dir: str) -> DataFram
 
 def observation_encounter_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current observations whose encounter belongs to another patient."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, rescued=False)
     observations = current_versions(layers.history(OBSERVATION)).select(
         "observation_id", reference_id("encounter_reference").alias("encounter_id"),
         reference_id("patient_reference").alias("observation_patient"))
@@ -367,7 +367,7 @@ def age_band(age: Column) -> Column:
 def patient_demographics_by_state(spark: SparkSession, data_dir: str,
                                   as_of_date: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Current patients by state, gender and age band."""
-    snapshot = patient_snapshot(current_versions(Layers(spark, data_dir).history(PATIENT)), as_of_date)
+    snapshot = patient_snapshot(current_versions(Layers(spark, data_dir, rescued=False).history(PATIENT)), as_of_date)
     return (snapshot.withColumn("age_band", age_band(F.col("current_age")))
             .groupBy("state", "gender", "age_band").agg(
                 F.count(F.lit(1)).alias("patients"),
@@ -377,7 +377,7 @@ def patient_demographics_by_state(spark: SparkSession, data_dir: str,
 
 def patient_version_counts(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The patients with the most history versions (a top-k report)."""
-    per_patient = Layers(spark, data_dir).history(PATIENT).groupBy("patient_id").agg(
+    per_patient = Layers(spark, data_dir, rescued=False).history(PATIENT).groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min(START).alias("first_update"), F.max(START).alias("last_update"))
     leaders = per_patient.orderBy(F.col("versions").desc(), F.col("patient_id")).limit(top)
@@ -388,7 +388,7 @@ def patient_version_counts(spark: SparkSession, data_dir: str, top: int = 100) -
 
 def patient_address_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of city or postal code between consecutive patient versions."""
-    history = Layers(spark, data_dir).history(PATIENT)
+    history = Layers(spark, data_dir, rescued=False).history(PATIENT)
     ordered = Window.partitionBy("patient_id").orderBy(START)
     moved = (history.withColumn("from_city", F.lag("city").over(ordered))
              .withColumn("from_postal_code", F.lag("postal_code").over(ordered))
@@ -404,7 +404,7 @@ def patient_address_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_as_of_snapshot(spark: SparkSession, data_dir: str,
                            as_of_ts: str = PATIENT_AS_OF_TS) -> DataFrame:
     """Every patient as recorded at ``as_of_ts`` (UTC)."""
-    history = Layers(spark, data_dir).history(PATIENT)
+    history = Layers(spark, data_dir, rescued=False).history(PATIENT)
     columns = [c for c in history.columns
                if c not in ("extraction_timestamp", "api_url_or_params", "_rescued_data")]
     return as_of(history, F.lit(as_of_ts).cast("timestamp")).select(*columns)
@@ -452,7 +452,7 @@ REFERENCE_COLUMNS = (
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """References from current resources to patients or encounters with no current version."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, rescued=False)
     targets = {"Patient": current_versions(layers.history(PATIENT)).select(F.col("patient_id").alias("_t")),
                "Encounter": current_versions(layers.history(ENCOUNTER))
                .select(F.col("encounter_id").alias("_t"))}

@@ -84,7 +84,7 @@ def length_of_stay_model(spark: SparkSession, data_dir: str,
     Trains on finished stays outside the hold-out, saves the fitted pipeline and
     writes hold-out MAE next to the MAE of predicting the training median.
     """
-    stays = with_holdout(inpatient_features(Layers(spark, data_dir))).persist()
+    stays = with_holdout(inpatient_features(Layers(spark, data_dir, rescued=False))).persist()
     train = stays.where(~F.col("in_holdout") & F.col("label").isNotNull())
     model = Pipeline(stages=[*feature_stages(), RandomForestRegressor(
         featuresCol="features", labelCol="label", maxDepth=5, numTrees=100, seed=7)]).fit(train)
@@ -115,7 +115,7 @@ def readmission_risk_model(spark: SparkSession, data_dir: str,
     discharge; the fitted pipeline and the hold-out AUC are saved. Returns one
     row per finished stay with its label, risk and hold-out flag.
     """
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, rescued=False)
     known = inpatient_features(layers).where(F.col("patient_id").isNotNull()
                                              & (F.col("patient_id") != ""))
     # Stays still open count as readmissions of earlier ones, though they are not scored.

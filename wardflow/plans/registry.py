@@ -25,7 +25,7 @@ OLDEST_AGE_SHOWN = 90
 
 def patient_duplicate_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of ids in one identity cluster, with what links the two directly, if anything."""
-    patients = Layers(spark, data_dir).current(PATIENT)
+    patients = Layers(spark, data_dir, rescued=False).current(PATIENT)
     named = F.col("last_name").isNotNull() & F.col("first_name").isNotNull() & F.col("birth_date").isNotNull()
     members = patients.select(
         "patient_id",
@@ -107,7 +107,7 @@ def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def deidentified_observation_release(spark: SparkSession, data_dir: str,
                                      secret: str = "demo-secret") -> DataFrame:
     """Observations to share: keyed pseudonyms for ids, day offsets for dates, no free text."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, rescued=False)
     rows = (observation_analytics(layers.current(OBSERVATION), layers.current(PATIENT))
             .where(F.col("patient_id") != ""))
     first = rows.groupBy("patient_id").agg(F.min("effective_timestamp").alias("_first"))

@@ -14,7 +14,7 @@ from wardflow.sources.tables import Warehouse
 
 def encounter_condition_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each current encounter has in the encounter master, and how many repeat."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, rescued=False)
     # Equal conditions are counted together first, so a much-referenced id stays small.
     content = (layers.current(CONDITION)
                .groupBy(reference_id("encounter_reference").alias("encounter_id"),
