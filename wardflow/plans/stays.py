@@ -43,7 +43,8 @@ def encounter_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
                                    comment="One row per version of a patient.")
     conditions = warehouse.overwrite(layers.current(CONDITION), "dim_condition",
                                      comment="One row per current condition.")
-    encounters = layers.current(ENCOUNTER)
+    facts_only = Layers(spark, data_dir, rescued=False)
+    encounters = facts_only.current(ENCOUNTER)
     bridge = warehouse.overwrite(
         conditions.select(reference_id("encounter_reference").alias("encounter_id"), "condition_id")
         .join(encounters.select("encounter_id"), "encounter_id", "left_semi"),
@@ -51,7 +52,7 @@ def encounter_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     first = versions.groupBy("patient_id").agg(F.min(START).alias("_first"))
     n_conditions = bridge.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("conditions"))
-    n_observations = (layers.current(OBSERVATION)
+    n_observations = (facts_only.current(OBSERVATION)
                       .groupBy(reference_id("encounter_reference").alias("encounter_id"))
                       .agg(F.count(F.lit(1)).alias("observations")))
     admitted = encounters.drop(START, END).withColumn("patient_id", reference_id("patient_reference"))
