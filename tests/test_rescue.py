@@ -4,6 +4,7 @@ import pytest
 
 from tests.conftest import record_rows, records_frame
 from wardflow.operators.bronze import bronze_rows, public_columns
+from wardflow.operators.rescue import _node_text
 from wardflow.resources import OBSERVATION, PATIENT
 
 BASE = {"id": "o1", "meta": {"lastUpdated": "2024-03-02T01:00:00Z"}}
@@ -122,3 +123,9 @@ def test_numbers_keep_their_spelling(spark):
 def test_marking_numbers_makes_no_broken_record_whole(spark):
     broken = ['{"id": 01, "x": 1.0}', '{"id": 1.0 2}', '{"id": "a", "x": 1.0', '{1.0: "a", "b": 2.0}']
     assert [r.id for r in bronze_of(spark, OBSERVATION, broken)] == [None] * 4
+
+
+def test_conforming_copies_no_value_to_bind_it():
+    # transform() copies what its function returns, so a record was copied once for each level around it.
+    text = _node_text("v", OBSERVATION.schema, "")
+    assert "reduce(array()" in text and "transform(array(" not in text
