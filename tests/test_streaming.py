@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import record_rows
+from tests.conftest import record_rows, records_frame
 from wardflow.operators.bronze import bronze_rows
 from wardflow.operators.flatten import flatten
 from wardflow.operators.history import current_versions, silver_history
@@ -16,6 +16,7 @@ from wardflow.session import new_run_dir
 from wardflow.sources.records import RECORD_SCHEMA_DDL
 from wardflow.sources.tables import Warehouse
 from wardflow.streaming.ingest import log_elements, new_elements, seen_elements
+from wardflow.streaming import jobs
 from wardflow.streaming.jobs import dedup_stream, history_stream
 from wardflow.streaming.upkeep import (HistoryUpkeep, hourly_partials, merge_hourly, merge_open,
                                        open_partials)
@@ -176,3 +177,14 @@ def test_a_page_in_two_files_is_loaded_whole_and_once(spark, feed):
     spark.createDataFrame(page + feed_rows(1), RECORD_SCHEMA_DDL).coalesce(1).write.mode(
         "append").parquet(f"{feed}/observation_records.parquet")
     assert bronze_ingest(spark, feed, OBSERVATION, warehouse).count() == 3
+
+
+def test_the_hourly_rollup_looks_for_no_rescued_data(spark, tmp_path, monkeypatch):
+    rows = [row for index in range(len(FILES)) for row in feed_rows(index)]
+    records_frame(spark, rows).write.parquet(f"{tmp_path}/observation_records.parquet")
+    runs = []
+    monkeypatch.setattr(jobs, "history_stream", lambda *args, **kwargs: runs.append(
+        history_stream(*args, **kwargs)) or runs[-1])
+    rollup = jobs.vital_sign_hourly_rollup_stream(spark, str(tmp_path))
+    assert {(r.window_start.hour, r.observations, r.mean_value) for r in rollup.collect()} == {(8, 1, 80.0), (9, 1, 75.0)}
+    assert "_rescued_data" not in runs[0].history().columns

@@ -25,11 +25,11 @@ from wardflow.streaming.upkeep import (
 
 def history_stream(spark: SparkSession, feed_dir: str, spec: ResourceSpec, root: str | None = None,
                    file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                   derived=()) -> HistoryUpkeep:
+                   derived=(), rescued: bool = True) -> HistoryUpkeep:
     """Run a history upkeep stream over ``feed_dir`` and return its handler."""
     prepare(spark)
     root = root or new_run_dir(spark, f"{spec.silver_table}_stream")
-    upkeep = HistoryUpkeep(spark, spec, root, derived=derived)
+    upkeep = HistoryUpkeep(spark, spec, root, derived=derived, rescued=rescued)
     run_upkeep(spark, upkeep, feed_dir, file_glob or f"{spec.records_table}.parquet",
                f"{root}/checkpoint", max_files_per_trigger)
     return upkeep
@@ -47,13 +47,13 @@ def silver_observation_stream_upkeep(spark: SparkSession, data_dir: str) -> Data
 
 def vital_sign_hourly_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup of current observation values, corrected as amendments and late files land."""
-    upkeep = history_stream(spark, data_dir, OBSERVATION, derived=(("hourly", hourly_partials),))
+    upkeep = history_stream(spark, data_dir, OBSERVATION, derived=(("hourly", hourly_partials),), rescued=False)
     return merge_hourly(upkeep.derived_rows("hourly"))
 
 
 def open_encounters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters whose current version is in progress, per class."""
-    upkeep = history_stream(spark, data_dir, ENCOUNTER, derived=(("open", open_partials),))
+    upkeep = history_stream(spark, data_dir, ENCOUNTER, derived=(("open", open_partials),), rescued=False)
     return merge_open(upkeep.derived_rows("open"))
 
 
