@@ -1,9 +1,13 @@
 """Tables and releases that readers never see half-done, on small rows made up for the tests."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from wardflow.plans.publishing import changed_rows
+from tests.conftest import record_rows, records_frame
+from wardflow.plans.publishing import changed_rows, gold_release_delta
+from wardflow.resources import SPECS
 from wardflow.session import new_run_dir
 from wardflow.sources.releases import Releases
 from wardflow.sources.tables import Warehouse
@@ -64,3 +68,16 @@ def test_changed_rows_name_the_columns_that_differ(spark):
                                    ("new", None, None)], ddl)
     found = {r.id: (r.change, r.changed_columns, r.a) for r in changed_rows(before, after, "id").collect()}
     assert found == {"one": ("changed", ["a"], 2), "null": ("changed", ["a", "b"], 3), "new": ("added", [], None)}
+
+
+def test_the_delta_of_releases_stores_no_rescued_data(spark, tmp_path, monkeypatch):
+    for spec in SPECS.values():
+        records_frame(spark, record_rows(spec.name, [
+            {"id": "a", "meta": {"lastUpdated": "2024-03-01T00:00:00Z"}, "note": "x"}])).write.parquet(
+                f"{tmp_path}/{spec.records_table}.parquet")
+    stored, overwrite = {}, Warehouse.overwrite
+    monkeypatch.setattr(Warehouse, "overwrite", lambda self, df, table, *args, **kwargs: stored.setdefault(
+        table, overwrite(self, df, table, *args, **kwargs)))
+    [row] = gold_release_delta(spark, str(tmp_path), dt.datetime(2024, 1, 1)).collect()
+    assert (row.observation_id, row.change) == ("a", "added")
+    assert len(stored) == 4 and not any("_rescued_data" in table.columns for table in stored.values())

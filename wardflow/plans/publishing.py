@@ -65,7 +65,7 @@ def gold_release_delta(spark: SparkSession, data_dir: str,
     The first release knows what had landed before ``cutoff`` (UTC).
     """
     warehouse = Warehouse.fresh(spark, "gold_releases")
-    changes = {name: stored_clean(spark, data_dir, spec, warehouse) for name, spec in SPECS.items()}
+    changes = {name: stored_clean(spark, data_dir, spec, warehouse, rescued=False) for name, spec in SPECS.items()}
     landed = F.lit(cutoff.isoformat(" ")).cast("timestamp")
     releases = Releases(spark, new_run_dir(spark, "releases"))
     first = publish_reports({name: df.where(F.col("_modified_at") < landed) for name, df in changes.items()}, releases)
