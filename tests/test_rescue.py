@@ -4,6 +4,7 @@ import pytest
 
 from tests.conftest import record_rows, records_frame
 from wardflow.operators.bronze import bronze_rows, public_columns
+from wardflow.operators.quality import stage_counts
 from wardflow.operators.rescue import _node_text
 from wardflow.resources import OBSERVATION, PATIENT
 
@@ -39,6 +40,29 @@ def test_rescue_cases(spark, fragment, check, rescued):
     assert row.id == "o1"
 
 
+def test_the_rescue_flag_says_whether_anything_was_rescued(spark):
+    # Made up for the test: misfits and unknown fields at every depth, nulls, and text that is no JSON.
+    records = ["{", "[]", "null", "{}", '{"id": null}', '{"x": null}', '{"id": {}}', '{"id": 1.50}', '{"meta": []}',
+               '{"meta": {"lastUpdated": "a"}}', '{"meta": {"x": null}}', '{"category": [null, {"coding": []}]}',
+               '{"category": [{"coding": [{"display": "a"}, "b"]}]}', '{"valueQuantity": {"value": "1"}}',
+               '{"component": [{"valueQuantity": {"value": 1.50}}]}', '{"component": [{"valueQuantity": {"unit": "g"}}]}']
+    frame = records_frame(spark, record_rows("Observation", records))
+    bronze = bronze_rows(frame, OBSERVATION, flag_rescued=True)
+    found = bronze.select("_record", "_has_rescued", "_rescued_data").collect()
+    assert {r._record: r._has_rescued for r in found} == {r._record: r._rescued_data is not None for r in found}
+    assert len(found) == len(records) and {r._has_rescued for r in found} == {True, False}
+
+
+def test_stage_counts_build_no_rescued_text(spark, capsys):
+    rows = record_rows("Observation", [BASE, BASE, {**BASE, "note": "x"}, {"id": "o2"}, {"note": "y"}])
+    frame = records_frame(spark, rows)
+    counts = stage_counts(frame, bronze_rows(frame, OBSERVATION, flag_rescued=True), "Observation")
+    assert counts.collect() == stage_counts(frame, bronze_rows(frame, OBSERVATION), "Observation").collect()
+    assert counts.first()[1:] == (5, 5, 0, 1, 1, 2, 4, 2, 1, 1)
+    counts.explain()
+    assert "map_from_entries" not in capsys.readouterr().out
+
+
 def test_rescued_keys_are_sorted_and_numbers_fit_strings(spark):
     patient = {"id": 7, "zeta": 1, "alpha": {"b": [1, 2]}, "address": [{"postalCode": 1234, "use": "home"}]}
     [row] = bronze_of(spark, PATIENT, [patient])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.scalars import parse_instant
+from wardflow.operators.bronze import HAS_RESCUED
 from wardflow.sources.records import ELEMENT_KEY, fetch_date_of
 
 
@@ -140,29 +141,28 @@ def stage_counts(records: DataFrame, bronze: DataFrame, resource_type: str) -> D
     bronze_rows = clean_rows + not_json + missing_id and
     history_rows = clean_rows - missing_updated_at - duplicates_removed.
     """
-    ids = identities(bronze, with_rescued=True)
-    per_row = ids.select(
-        (~F.col("is_object")).alias("_not_json"),
-        (F.col("is_object") & F.col("id").isNull()).alias("_missing_id"),
-        F.col("id").isNotNull().alias("_clean"),
-        (F.col("id").isNotNull() & F.col("updated_at").isNull()).alias("_missing_updated_at"),
-        F.col("_rescued_data").isNotNull().alias("_rescued"),
-        "id", "updated_at")
+    rescued = F.col(HAS_RESCUED) if HAS_RESCUED in bronze.columns else F.col("_rescued_data").isNotNull()
+    # One row per version, and for the rows that are none, so that records are parsed only once.
+    versions = bronze.select(
+        "id", parse_instant(F.col("meta.lastUpdated")).alias("updated_at"), F.col("_is_object").alias("is_object"),
+        rescued.alias("_rescued")).groupBy("id", "updated_at").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(~F.col("is_object")).alias("_not_json"),
+        F.count_if("_rescued").alias("_rescued"))
     tag = F.lit(resource_type).alias("resource_type")
-    totals = per_row.groupBy(tag).agg(
-        F.count(F.lit(1)).alias("bronze_rows"),
-        F.count_if("_not_json").alias("not_json"),
-        F.count_if("_missing_id").alias("missing_id"),
-        F.count_if("_missing_updated_at").alias("missing_updated_at"),
-        F.count_if("_rescued").alias("rescued_rows"),
-        F.count_if("_clean").alias("clean_rows"),
-        F.count_if(F.col("_clean") & F.col("updated_at").isNotNull()).alias("_usable"))
-    versions = (per_row.where(F.col("_clean") & F.col("updated_at").isNotNull())
-                .groupBy("id", "updated_at").count()
-                .groupBy(tag).agg(F.count(F.lit(1)).alias("history_rows"),
-                     F.countDistinct("id").alias("current_rows")))
+    clean = F.col("id").isNotNull()
+    usable = clean & F.col("updated_at").isNotNull()
+    totals = versions.groupBy(tag).agg(
+        F.sum("_rows").alias("bronze_rows"),
+        F.sum("_not_json").alias("not_json"),
+        F.sum(F.when(~clean, F.col("_rows") - F.col("_not_json"))).alias("missing_id"),
+        F.sum(F.when(clean & ~usable, F.col("_rows"))).alias("missing_updated_at"),
+        F.sum("_rescued").alias("rescued_rows"),
+        F.sum(F.when(clean, F.col("_rows"))).alias("clean_rows"),
+        F.sum(F.when(usable, F.col("_rows"))).alias("_usable"),
+        F.count_if(usable).alias("history_rows"),
+        F.countDistinct(F.when(usable, F.col("id"))).alias("current_rows"))
     landed = records.groupBy(tag).agg(F.count(F.lit(1)).alias("landed_rows"))
-    return (landed.join(totals, "resource_type", "left").join(versions, "resource_type", "left")
+    return (landed.join(totals, "resource_type", "left")
             .fillna(0)
             .select("resource_type",
                     *[F.col(c).cast("bigint") for c in (

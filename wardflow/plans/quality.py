@@ -97,7 +97,8 @@ def stage_metrics(spark: SparkSession, data_dir: str,
                   warehouse: Warehouse | None = None) -> DataFrame:
     """Row counts per stage and type, appended to ``stage_metrics`` for this run."""
     layers = Layers(spark, data_dir)
-    metrics = per_type(layers, lambda ly, s: quality.stage_counts(ly.records(s), ly.bronze(s), s.name))
+    metrics = per_type(layers, lambda ly, s: quality.stage_counts(
+        ly.records(s), ly.bronze(s, flag_rescued=True), s.name))
     wh = warehouse or Warehouse.fresh(spark, "stage_metrics")
     wh.append(metrics.withColumn("run_at", F.current_timestamp()), "stage_metrics",
               comment="Row counts per stage and resource type, one set per run.")
