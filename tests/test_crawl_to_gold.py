@@ -65,6 +65,20 @@ def test_crawled_pages_reach_the_observation_report(spark, tmp_path, monkeypatch
     assert [r["table_name"] for r in compared if not r["identical"]] == []
 
 
+def test_rows_are_compared_with_their_number(spark):
+    def rows(*values):
+        return spark.createDataFrame([(v, [v], None) for v in values], "a double, b array<double>, c string")
+
+    def compared(a, b):
+        return tuple(refresh.row_counts(a, b).first())
+
+    nan = float("nan")
+    assert compared(rows(1.0, nan, None, 1.0), rows(None, 1.0, 1.0, nan)) == (4, 4, True)
+    assert compared(rows(1.0, 1.0, 2.0), rows(1.0, 2.0, 2.0)) == (3, 3, False)
+    assert compared(rows(1.0), rows(1.0, 3.0)) == (1, 2, False)
+    assert compared(rows(), rows()) == (0, 0, True)
+
+
 def test_a_failed_run_goes_on_where_it_failed(spark):
     # Steps made up for the test.
     root, calls = new_run_dir(spark, "progress"), []
