@@ -9,8 +9,11 @@ the one before.
 No machine could hold one transform of the corpus, so equal strings are brought together
 first. Of the 16-byte grams in a 50-byte string, the one with the least hash is its anchor:
 equal strings have equal anchors. Each text is thus cut into fragments, the strings with the
-same anchor. Anchors of a single text are dropped, equal fragments are merged, and what is
-left is transformed in small pieces that hold whole anchors.
+same anchor. Many texts may have an anchor and no 50-byte string in common, so what surrounds it
+is looked at too: of the 16 bytes before the anchor and those behind it, one lies in the string,
+and with the anchor it makes the string's context. Strings whose context no other text has are
+dropped, equal fragments are merged, and what is left is transformed in small pieces that hold
+whole anchors.
 
 An anchor inside a common phrase may have ever new text around it. Fragments of such frequent
 anchors are cut finer, by the place of the anchor in the string, and get a longer anchor that
@@ -42,21 +45,25 @@ SLICE_BYTES = 1_000_000
 LONGEST_RUN = 5_040  # a multiple of most short periods, so that pieces of periodic text are equal
 FREQUENT = 10_000
 FINE = 5
-ANCHORS_PER_GROUP = 1_000_000
-ANCHORS_AT_ONCE = 2_000_000
-BYTES_PER_ANCHOR = 17
+CONTEXTS_PER_GROUP = 1_500_000
+CONTEXTS_AT_ONCE = 1_500_000
+BYTES_PER_CONTEXT = 9
 PIECE_BYTES = 400_000
 MERGED_ROWS = 200_000
 BROADCAST_BYTES = 64_000_000
 SEPARATOR = b"\xff"  # occurs in no UTF-8 text
 
 
-def window_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each 50-byte string of a text its anchor, and where in the text the anchor starts."""
+def gram_hashes(data: bytes) -> np.ndarray:
+    """A hash of the 16 bytes at each place of a text."""
     grams = np.frombuffer(data, np.uint8).astype(np.uint64)
     for width in (1, 2, 4):
         grams = grams[:-width] | grams[width:] << np.uint64(8 * width)
-    grams = mixed(grams[:-8] * BASE + mixed(grams[8:]))
+    return mixed(grams[:-8] * BASE + mixed(grams[8:]))
+
+
+def anchor_places(grams: np.ndarray) -> np.ndarray:
+    """For each 50-byte string of a text where in the text its anchor starts."""
     # Hash and place in one number, so that the least of a window also says where it stands.
     place = np.uint64((1 << PLACE_BITS) - 1)
     least = (grams & ~place) | np.arange(len(grams), dtype=np.uint64)
@@ -66,26 +73,65 @@ def window_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         width *= 2
     if width < window:
         least = np.minimum(least[:width - window], least[window - width:])
-    places = (least & place).astype(np.int64)
+    return (least & place).astype(np.int64)
+
+
+def window_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For each 50-byte string of a text its anchor, and where in the text the anchor starts."""
+    grams = gram_hashes(data)
+    places = anchor_places(grams)
     return grams[places], places
 
 
-def text_fragments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def context_runs(data: bytes) -> tuple[np.ndarray, ...]:
+    """Neighbouring 50-byte strings with the same context: anchor, context, first and last string + 1.
+
+    An anchor in the first half of a string has its context behind it, any other before it. Both
+    follow from the string alone, so equal strings have equal contexts.
+    """
+    grams = gram_hashes(data)
+    places = anchor_places(grams)
+    late = places - np.arange(len(places)) > GRAM
+    starts = np.flatnonzero(np.concatenate([[True], (places[1:] != places[:-1]) | (late[1:] != late[:-1])]))
+    places = places[starts]
+    context = places - GRAM * late[starts]
+    return (grams[places], mixed(grams[context] * BASE + grams[context + GRAM]),
+            starts, np.append(starts[1:], len(late)))
+
+
+def _slices(data: bytes) -> Iterator[tuple[int, bytes]]:
+    """Long texts are worked through in slices, which share no 50-byte string."""
+    for at in range(0, len(data) - LENGTH + 1, SLICE_BYTES):
+        yield at, data[at:at + SLICE_BYTES + LENGTH - 1]
+
+
+def text_contexts(data: bytes) -> np.ndarray:
+    """The different contexts of a text's 50-byte strings."""
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(context_runs(part)[1] for _, part in _slices(data))]))
+
+
+def text_fragments(data: bytes, shared: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, start and end of each fragment of a text; all its 50-byte strings lie in one.
 
-    Long texts are worked through in slices, and long fragments, which only periodic text has,
-    are cut into several.
+    With ``shared``, the lower halves of contexts, only the strings with these contexts do. Long
+    fragments, which only periodic text has, are cut into several.
     """
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    for at in range(0, len(data) - LENGTH + 1, SLICE_BYTES):
-        anchors, _ = window_anchors(data[at:at + SLICE_BYTES + LENGTH - 1])
-        starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-        sizes = np.diff(np.append(starts, len(anchors)))
-        if sizes.max() > LONGEST_RUN:
-            starts = np.concatenate([np.arange(start, start + size, LONGEST_RUN)
-                                     for start, size in zip(starts.tolist(), sizes.tolist())])
-        ends = np.append(starts[1:], len(anchors)) + LENGTH - 1
-        found.append((anchors[starts], at + starts, at + ends))
+    for at, part in _slices(data):
+        anchors, contexts, starts, ends = context_runs(part)
+        if shared is not None:
+            own = np.isin(contexts.astype(np.uint32), shared)
+            anchors, starts, ends = anchors[own], starts[own], ends[own]
+        if not len(starts):
+            continue
+        first = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (starts[1:] != ends[:-1])]))
+        anchors, starts, ends = anchors[first], starts[first], ends[np.append(first[1:], len(ends)) - 1]
+        if (ends - starts).max() > LONGEST_RUN:
+            pieces = -(-(ends - starts) // LONGEST_RUN)
+            starts = np.concatenate([np.arange(start, end, LONGEST_RUN)
+                                     for start, end in zip(starts.tolist(), ends.tolist())])
+            anchors, ends = np.repeat(anchors, pieces), np.minimum(starts + LONGEST_RUN, np.repeat(ends, pieces))
+        found.append((anchors, at + starts, at + ends + LENGTH - 1))
     anchors, starts, ends = (np.concatenate(parts) for parts in zip(*found))
     return anchors, starts, ends
 
@@ -111,30 +157,32 @@ def fine_fragments(fragment: bytes) -> list[tuple[int, int, int]]:
     return rows
 
 
-def anchor_groups(documents: DataFrame, groups: int) -> DataFrame:
-    """The anchors of all texts, packed by group: many texts to a row.
+def context_groups(documents: DataFrame, groups: int) -> DataFrame:
+    """The contexts of all texts, packed by group: many texts to a row.
 
     ``documents`` has ``key``, which equal texts share, and ``text``. Copies that lie close
-    together are looked at once.
+    together are looked at once. Contexts keep their lower halves only, which tell those of one
+    group apart well enough: a mistake only adds a fragment to look at.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.drop_duplicates("key")
-            anchors = [np.unique(text_fragments((t or "").encode())[0]) for t in batch["text"]]
-            owner = np.repeat(batch["key"].to_numpy(np.int64), [len(a) for a in anchors])
-            anchors = np.concatenate([*anchors, np.zeros(0, np.uint64)])
-            group = (anchors >> np.uint64(32)) % np.uint64(groups)
+            contexts = [text_contexts((t or "").encode()) for t in batch["text"]]
+            owner = np.repeat(batch["key"].to_numpy(np.int64), [len(c) for c in contexts])
+            contexts = np.concatenate([*contexts, np.zeros(0, np.uint64)])
+            group = (contexts >> np.uint64(32)) % np.uint64(groups)
             order = np.argsort(group, kind="stable")
             cuts = np.searchsorted(group[order], np.arange(groups + 1))
+            contexts = contexts.astype(np.uint32)
             rows = []
             for g in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[g]:cuts[g + 1]]
                 keys, counts = _runs(owner[own])
-                rows.append((g, anchors[own].tobytes(), keys.tobytes(), counts.tobytes()))
-            yield pd.DataFrame(rows, columns=["group", "anchors", "keys", "counts"])
+                rows.append((g, contexts[own].tobytes(), keys.tobytes(), counts.tobytes()))
+            yield pd.DataFrame(rows, columns=["group", "contexts", "keys", "counts"])
 
     return documents.select("key", "text").mapInPandas(
-        run, "group int, anchors binary, keys binary, counts binary")
+        run, "group int, contexts binary, keys binary, counts binary")
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,99 +190,94 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.diff(np.append(starts, len(values))).astype(np.uint32)
 
 
-def _unpacked(rows: pd.DataFrame, anchor_type: type) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors of packed rows, and the key of each."""
-    return (np.frombuffer(b"".join(rows["anchors"]), anchor_type),
+def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts of packed rows, and the key of each."""
+    return (np.frombuffer(b"".join(rows["contexts"]), np.uint32),
             np.repeat(np.frombuffer(b"".join(rows["keys"]), np.int64),
                       np.frombuffer(b"".join(rows["counts"]), np.uint32)))
 
 
 class _Met:
-    """The different anchors of a group so far: one text of each, and whether others have it too."""
+    """The different contexts of a group so far: one text of each, and whether others have it too."""
 
     def __init__(self):
-        self.anchors, self.keys = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.contexts, self.keys = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         self.shared = np.zeros(0, bool)
 
-    def add(self, anchors: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Take in more anchors; returns those now known to be shared, with their texts."""
-        anchors, keys = np.concatenate([self.anchors, anchors]), np.concatenate([self.keys, keys])
-        told = np.concatenate([self.shared, np.zeros(len(anchors) - len(self.shared), bool)])
-        order = np.argsort(anchors, kind="stable")
-        anchors, keys, told = anchors[order], keys[order], told[order]
-        starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+    def add(self, contexts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in more contexts; returns those now known to be shared, with their texts."""
+        contexts, keys = np.concatenate([self.contexts, contexts]), np.concatenate([self.keys, keys])
+        told = np.concatenate([self.shared, np.zeros(len(contexts) - len(self.shared), bool)])
+        order = np.argsort(contexts, kind="stable")
+        contexts, keys, told = contexts[order], keys[order], told[order]
+        starts = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
         least = np.minimum.reduceat(keys, starts)
         shared = (least != np.maximum.reduceat(keys, starts)) | np.logical_or.reduceat(told, starts)
-        new = np.repeat(shared, np.diff(np.append(starts, len(anchors)))) & ~told
-        self.anchors, self.keys, self.shared = anchors[starts], least, shared
-        return anchors[new], keys[new]
+        new = np.repeat(shared, np.diff(np.append(starts, len(contexts)))) & ~told
+        self.contexts, self.keys, self.shared = contexts[starts], least, shared
+        return contexts[new], keys[new]
 
 
-def _packed_by_text(anchors: list[np.ndarray], keys: list[np.ndarray], buckets: int) -> pd.DataFrame:
-    """Anchors and their texts, by the bucket of the text: many texts to a row.
-
-    Anchors keep their lower halves only. These tell the anchors of one text apart well enough:
-    a mistake only adds a fragment to look at.
-    """
-    anchors, keys = np.concatenate(anchors), np.concatenate(keys)
+def _packed_by_text(contexts: list[np.ndarray], keys: list[np.ndarray], buckets: int) -> pd.DataFrame:
+    """Contexts and their texts, by the bucket of the text: many texts to a row."""
+    contexts, keys = np.concatenate(contexts), np.concatenate(keys)
     bucket = (keys.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
     order = np.lexsort((keys, bucket))
-    anchors, keys = anchors[order].astype(np.uint32), keys[order]
+    contexts, keys = contexts[order], keys[order]
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = []
     for b in np.flatnonzero(np.diff(cuts)).tolist():
         owners, counts = _runs(keys[cuts[b]:cuts[b + 1]])
-        rows.append((b, anchors[cuts[b]:cuts[b + 1]].tobytes(), owners.tobytes(), counts.tobytes()))
-    return pd.DataFrame(rows, columns=["bucket", "anchors", "keys", "counts"])
+        rows.append((b, contexts[cuts[b]:cuts[b + 1]].tobytes(), owners.tobytes(), counts.tobytes()))
+    return pd.DataFrame(rows, columns=["bucket", "contexts", "keys", "counts"])
 
 
-def shared_anchors(packed: DataFrame, buckets: int) -> DataFrame:
-    """``key, shared``: for each text the anchors that other texts have too.
+def shared_contexts(packed: DataFrame, buckets: int) -> DataFrame:
+    """``key, shared``: for each text the contexts that other texts have too.
 
-    ``packed`` comes from ``anchor_groups``. A group is read in portions, and only its different
-    anchors are kept in memory, however many texts have them.
+    ``packed`` comes from ``context_groups``. A group is read in portions, and only its different
+    contexts are kept in memory, however many texts have them.
     """
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, met, anchors, keys = None, _Met(), [], []
+        group, met, contexts, keys = None, _Met(), [], []
         for batch in batches:
-            sizes = np.cumsum(batch["anchors"].map(len)) // (8 * ANCHORS_AT_ONCE)
+            sizes = np.cumsum(batch["contexts"].map(len)) // (4 * CONTEXTS_AT_ONCE)
             for (own, _), rows in batch.groupby(["group", sizes.rename("portion")]):
                 if own != group:
                     group, met = own, _Met()
-                found = met.add(*_unpacked(rows, np.uint64))
-                anchors.append(found[0])
+                found = met.add(*_unpacked(rows))
+                contexts.append(found[0])
                 keys.append(found[1])
-                if sum(map(len, keys)) >= ANCHORS_AT_ONCE:
-                    yield _packed_by_text(anchors, keys, buckets)
-                    anchors, keys = [], []
+                if sum(map(len, keys)) >= CONTEXTS_AT_ONCE:
+                    yield _packed_by_text(contexts, keys, buckets)
+                    contexts, keys = [], []
         if keys:
-            yield _packed_by_text(anchors, keys, buckets)
+            yield _packed_by_text(contexts, keys, buckets)
 
     def by_text(rows: pd.DataFrame) -> pd.DataFrame:
-        anchors, keys = _unpacked(rows, np.uint32)
+        contexts, keys = _unpacked(rows)
         order = np.argsort(keys, kind="stable")
         owners, counts = _runs(keys[order])
-        ends = np.cumsum(counts, dtype=np.int64) * anchors.itemsize
-        data = anchors[order].tobytes()
+        ends = np.cumsum(counts, dtype=np.int64) * contexts.itemsize
+        data = contexts[order].tobytes()
         return pd.DataFrame({"key": owners, "shared": [
             data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]})
 
     return (packed.repartition("group").sortWithinPartitions("group")
-            .mapInPandas(meet, "bucket int, anchors binary, keys binary, counts binary")
+            .mapInPandas(meet, "bucket int, contexts binary, keys binary, counts binary")
             .repartition("bucket").sortWithinPartitions("bucket")
             .mapInPandas(in_groups(by_text, ["bucket"]), "key long, shared binary"))
 
 
 def _cut_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The fragments of each text whose anchors are shared."""
+    """The fragments of each text whose contexts are shared."""
     for batch in batches:
         rows = []
         for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["shared"]):
             data = text.encode()
-            anchors, starts, ends = text_fragments(data)
-            own = np.isin(anchors.astype(np.uint32), np.frombuffer(shared, np.uint32))
+            anchors, starts, ends = text_fragments(data, np.frombuffer(shared, np.uint32))
             rows += [(a, data[s:e], doc_id, s) for a, s, e in
-                     zip(anchors[own].astype(np.int64).tolist(), starts[own].tolist(), ends[own].tolist())]
+                     zip(anchors.astype(np.int64).tolist(), starts.tolist(), ends.tolist())]
             if len(rows) > 50_000:
                 yield pd.DataFrame(rows, columns=["anchor", "fragment", "doc_id", "start"])
                 rows = []
@@ -432,9 +475,9 @@ def repeated_spans(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     copies = (texts.join(firsts, ["key", "digest"]).where(F.col("doc_id") != F.col("first"))
               .select("doc_id", F.lit(True).alias("copy")))
     total = texts.agg(F.sum("bytes")).first()[0] or 0
-    groups = total // (ANCHORS_PER_GROUP * BYTES_PER_ANCHOR) + 1
-    shared = saved(shared_anchors(anchor_groups(keyed, groups), groups).join(firsts, "key")
-                   .select(F.col("first").alias("doc_id"), "shared"), "shared_anchors")
+    groups = total // (CONTEXTS_PER_GROUP * BYTES_PER_CONTEXT) + 1
+    shared = saved(shared_contexts(context_groups(keyed, groups), groups).join(firsts, "key")
+                   .select(F.col("first").alias("doc_id"), "shared"), "shared_contexts")
     size = shared.agg(F.sum(F.octet_length("shared"))).first()[0]
     fragments = saved(_beside(documents.select("doc_id", "text"), shared, size, "inner").mapInPandas(
         _cut_fragments, "anchor long, fragment binary, doc_id long, start int")
